@@ -33,7 +33,7 @@ def parse_instant(text) -> Column:
     """
     t = col_or(text)
     utc_text = F.concat(F.regexp_replace(t, "Z$", ""), F.lit("Z"))
-    return F.when(t.rlike(INSTANT_PATTERN), F.try_cast(utc_text, "timestamp"))
+    return F.when(t.rlike(INSTANT_PATTERN), utc_text.try_cast("timestamp"))
 
 
 def epoch_seconds(ts) -> Column:

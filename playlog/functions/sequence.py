@@ -88,14 +88,18 @@ def running_max(
     chunk: str,
     value_col: str,
     out_col: str,
+    exclusive: bool = False,
 ) -> DataFrame:
-    """Add ``out_col``: max of ``value_col`` over the group's rows up to this one."""
+    """Add ``out_col``: max of ``value_col`` over the group's rows up to this one.
+
+    With ``exclusive``, the current row is left out (rows strictly before).
+    """
     group_cols = list(group_cols)
     base = df
     in_chunk = (
         Window.partitionBy(*group_cols, chunk)
         .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
     keyed = base.withColumn("_local", F.max(value_col).over(in_chunk))
     summary = base.groupBy(*group_cols, chunk).agg(F.max(value_col).alias("_cmax"))

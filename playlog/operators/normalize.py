@@ -230,10 +230,14 @@ def extract_playlists(playlist_pages: DataFrame) -> DataFrame:
     return playlist_listing(playlist_pages).select(*playlist_row(F.col("playlist"))).distinct()
 
 
-def listening_columns(items: DataFrame) -> DataFrame:
-    """Play fact columns from play items (``track``, ``context``, text time)."""
+def listening_columns(items: DataFrame, keep_track: bool = False) -> DataFrame:
+    """Play fact columns from play items (``track``, ``context``, text time).
+
+    With ``keep_track`` the nested ``track`` is kept as a last column.
+    """
     ctx = F.col("context.type")
     part = context_part(F.col("context.uri"))
+    extra = ["track"] if keep_track else []
     return items.select(
         "user_id",
         "pull_id",
@@ -244,6 +248,7 @@ def listening_columns(items: DataFrame) -> DataFrame:
         ctx.alias("context"),
         F.when(ctx == "album", part).alias("album_id"),
         F.when(ctx == "playlist", part).alias("playlist_id"),
+        *extra,
     )
 
 
@@ -252,7 +257,9 @@ def extract_listenings(play_pages: DataFrame) -> DataFrame:
     return listening_columns(play_items(play_pages).where(F.col("track").isNotNull()))
 
 
-def accepted_plays(play_pages: DataFrame, complete_pulls: DataFrame | None = None) -> DataFrame:
+def accepted_plays(
+    play_pages: DataFrame, complete_pulls: DataFrame | None = None, keep_track: bool = False
+) -> DataFrame:
     """Play facts that can be stored: a track, a key and a readable time.
 
     With ``complete_pulls`` (``pull_id`` rows), only those pulls count.
@@ -260,7 +267,7 @@ def accepted_plays(play_pages: DataFrame, complete_pulls: DataFrame | None = Non
     items = play_items(play_pages)
     if complete_pulls is not None:
         items = items.join(complete_pulls.select("pull_id"), "pull_id", "left_semi")
-    return listening_columns(items.where(F.col("track").isNotNull())).where(
+    return listening_columns(items.where(F.col("track").isNotNull()), keep_track).where(
         F.col("song_id").isNotNull() & F.col("played_at").isNotNull()
     )
 

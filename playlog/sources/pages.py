@@ -29,18 +29,36 @@ ITEM_PAGE_KEY = ("pull_id", "playlist_id", "page_no")
 def _usable_items(pages: DataFrame) -> F.Column:
     element = pages.schema["body"].dataType["items"].dataType.elementType
     if "track" in element.fieldNames():
-        kept = F.filter("body.items", lambda x: x["track"].isNotNull())
+        kept = F.array_compact(F.col("body.items.track"))
     else:
-        kept = F.filter("body.items", lambda x: x.isNotNull())
+        kept = F.array_compact(F.col("body.items"))
     return F.coalesce(F.size(kept), F.lit(0))
 
 
-def dedupe_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one copy per page key: latest fetch, most usable items, lower hash."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.desc("fetched_at"), F.desc(_usable_items(pages)), F.xxhash64("body")
+def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
+    """Keep one copy per page key: latest fetch, most usable items, lower hash.
+
+    The ordering values are computed before the shuffle. With ``columns``
+    (names or Columns), only the keys and those columns travel through the
+    shuffle, so checks that need a few page fields never move page bodies.
+    """
+    keep = [F.col(k) for k in keys] + (
+        [F.col(c) if isinstance(c, str) else c for c in columns]
+        if columns
+        else [F.col(c) for c in pages.columns if c not in keys]
+    )
+    ranked = pages.select(
+        *keep,
+        F.col("fetched_at").alias("_fetched"),
+        _usable_items(pages).alias("_usable"),
+        F.xxhash64("body").alias("_hash"),
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc("_fetched"), F.desc("_usable"), F.asc("_hash"))
+    return (
+        ranked.withColumn("_copy", F.row_number().over(w))
+        .where("_copy = 1")
+        .drop("_copy", "_fetched", "_usable", "_hash")
     )
-    return pages.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
 
 
 def _usable(pages: DataFrame) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.sources.pages import (
-    ITEM_PAGE_KEY,
     PLAY_PAGE_KEY,
-    PLAYLIST_PAGE_KEY,
     dedupe_pages,
     playlist_listing,
 )
@@ -36,10 +34,10 @@ def cursor_pull_status(play_pages: DataFrame) -> DataFrame:
     page's ``request_cursor`` equal to the previous page's
     ``cursors.before``, and a NULL cursor on the last page only.
     """
-    pages = dedupe_pages(play_pages, PLAY_PAGE_KEY).select(
+    pages = dedupe_pages(
+        play_pages,
+        PLAY_PAGE_KEY,
         "user_id",
-        "pull_id",
-        "page_no",
         "request_cursor",
         F.col("body.cursors.before").alias("before"),
         (F.col("body.cursors").isNull() | F.col("body.cursors.before").isNull()).alias("ended"),
@@ -79,14 +77,22 @@ def cursor_pull_status(play_pages: DataFrame) -> DataFrame:
 
 
 def _offset_status(pages: DataFrame, keys: list[str]) -> DataFrame:
-    agg = pages.groupBy(*keys).agg(
+    facts = dedupe_pages(
+        pages,
+        [*keys, "page_no"],
+        "user_id",
+        _item_count().alias("n_items"),
+        F.when(F.col("body.error").isNull(), F.col("body.total")).alias("page_total"),
+        _is_error().alias("bad"),
+    )
+    agg = facts.groupBy(*keys).agg(
         F.max("user_id").alias("user_id"),
         F.count(F.lit(1)).cast("int").alias("pages"),
-        F.sum(_item_count()).cast("int").alias("retrieved"),
-        F.max_by(F.when(F.col("body.error").isNull(), F.col("body.total")), "page_no").alias("total"),
+        F.sum("n_items").cast("int").alias("retrieved"),
+        F.max_by("page_total", "page_no").alias("total"),
         F.min("page_no").alias("_min"),
         F.max("page_no").alias("_max"),
-        F.bool_and(~_is_error()).alias("_clean"),
+        F.bool_and(~F.col("bad")).alias("_clean"),
     )
     complete = (
         (F.col("_min") == 0)
@@ -99,17 +105,10 @@ def _offset_status(pages: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def offset_pull_status(playlist_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
-    """Completeness of each playlist listing and each playlist snapshot.
-
-    Rows with ``feed = 'playlists'`` cover a pull's playlist list (its
-    ``playlist_id`` is NULL); rows with ``feed = 'entries'`` cover one
-    playlist's entries in one pull, for every playlist listed in that pull
-    or having entry pages in it. A listed playlist without entry pages is
-    incomplete.
-    """
-    lists = _offset_status(dedupe_pages(playlist_pages, PLAYLIST_PAGE_KEY), ["pull_id"])
-    lists = lists.select(
+def listing_status(playlist_pages: DataFrame) -> DataFrame:
+    """Completeness of each pull's playlist list (one row per pull)."""
+    lists = _offset_status(playlist_pages, ["pull_id"])
+    return lists.select(
         F.lit("playlists").alias("feed"),
         "user_id",
         "pull_id",
@@ -119,7 +118,24 @@ def offset_pull_status(playlist_pages: DataFrame, item_pages: DataFrame) -> Data
         "total",
         "complete",
     )
-    entries = _offset_status(dedupe_pages(item_pages, ITEM_PAGE_KEY), ["pull_id", "playlist_id"])
+
+
+def snapshot_status(item_pages: DataFrame) -> DataFrame:
+    """Completeness of each (pull, playlist) that has entry pages."""
+    return _offset_status(item_pages, ["pull_id", "playlist_id"])
+
+
+def offset_pull_status(playlist_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
+    """Completeness of each playlist listing and each playlist snapshot.
+
+    Rows with ``feed = 'playlists'`` cover a pull's playlist list (its
+    ``playlist_id`` is NULL); rows with ``feed = 'entries'`` cover one
+    playlist's entries in one pull, for every playlist listed in that pull
+    or having entry pages in it. A listed playlist without entry pages is
+    incomplete.
+    """
+    lists = listing_status(playlist_pages)
+    entries = snapshot_status(item_pages)
     listed = (
         playlist_listing(playlist_pages)
         .select("pull_id", F.col("playlist.id").alias("playlist_id"), F.col("user_id").alias("_lister"))

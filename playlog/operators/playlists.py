@@ -53,12 +53,20 @@ def listed_playlists(playlist_pages: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(playlist_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
-    """Complete, listed snapshots with the previous snapshot's pull id."""
+def snapshots(
+    playlist_pages: DataFrame, item_pages: DataFrame, listed: DataFrame | None = None
+) -> DataFrame:
+    """Complete, listed snapshots with the previous snapshot's pull id.
+
+    ``listed`` (as :func:`listed_playlists`) replaces the listings found in
+    ``playlist_pages`` when a caller keeps listings from earlier runs.
+    """
     complete = snapshot_status(item_pages).where("complete").select(
         "user_id", "pull_id", "playlist_id"
     )
-    snaps = complete.join(listed_playlists(playlist_pages), ["pull_id", "playlist_id"])
+    if listed is None:
+        listed = listed_playlists(playlist_pages)
+    snaps = complete.join(listed, ["pull_id", "playlist_id"])
     w = Window.partitionBy("playlist_id").orderBy("pull_id")
     return snaps.withColumn("prev_pull_id", F.lag("pull_id").over(w))
 
@@ -82,13 +90,35 @@ def snapshot_entries(item_pages: DataFrame, snaps: DataFrame) -> DataFrame:
     ).where(F.col("song_id").isNotNull())
 
 
-def diff(playlist_pages: DataFrame, item_pages: DataFrame, songinplaylist: DataFrame) -> Diff:
+def diff(
+    playlist_pages: DataFrame,
+    item_pages: DataFrame,
+    songinplaylist: DataFrame,
+    applied: DataFrame | None = None,
+    applied_ids: DataFrame | None = None,
+    listed: DataFrame | None = None,
+) -> Diff:
     """Additions and removals of every complete snapshot.
 
-    The snapshot list and the snapshot entries are each read several
-    times, so they are checkpointed once.
+    ``applied`` (``playlist_id, pull_id``: the last snapshot already
+    applied per playlist) and ``applied_ids`` (``playlist_id, pull_id,
+    song_id`` of applied snapshots) let a caller continue from earlier
+    runs: snapshots not newer than the applied one are skipped, and the
+    first new snapshot is compared with the applied one instead of the
+    stored rows. The snapshot list and the snapshot entries are each read
+    several times, so they are checkpointed once.
     """
-    snaps = cut_lineage(snapshots(playlist_pages, item_pages))
+    snaps = snapshots(playlist_pages, item_pages, listed)
+    if applied is not None:
+        snaps = (
+            snaps.drop("prev_pull_id")
+            .join(applied.withColumnRenamed("pull_id", "_applied"), "playlist_id", "left")
+            .where(F.col("_applied").isNull() | (F.col("pull_id") > F.col("_applied")))
+            .drop("_applied")
+        )
+        w = Window.partitionBy("playlist_id").orderBy("pull_id")
+        snaps = snaps.withColumn("prev_pull_id", F.lag("pull_id").over(w))
+    snaps = cut_lineage(snaps)
     entries = cut_lineage(snapshot_entries(item_pages, snaps))
     ids = entries.select("pull_id", "playlist_id", "song_id").distinct()
 
@@ -97,11 +127,17 @@ def diff(playlist_pages: DataFrame, item_pages: DataFrame, songinplaylist: DataF
         .select("playlist_id", "song_id")
         .distinct()
     )
-    from_stored = (
-        snaps.where(F.col("prev_pull_id").isNull())
-        .select("pull_id", "playlist_id")
-        .join(stored, "playlist_id")
-    )
+    firsts = snaps.where(F.col("prev_pull_id").isNull()).select("pull_id", "playlist_id")
+    if applied is not None:
+        from_applied = (
+            firsts.join(applied.withColumnRenamed("pull_id", "_applied"), "playlist_id")
+            .join(
+                applied_ids.withColumnRenamed("pull_id", "_applied"), ["playlist_id", "_applied"]
+            )
+            .select("pull_id", "playlist_id", "song_id")
+        )
+        firsts = firsts.join(applied.select("playlist_id"), "playlist_id", "left_anti")
+    from_stored = firsts.join(stored, "playlist_id")
     from_prev = (
         snaps.where(F.col("prev_pull_id").isNotNull())
         .select("pull_id", "playlist_id", "prev_pull_id")
@@ -111,6 +147,8 @@ def diff(playlist_pages: DataFrame, item_pages: DataFrame, songinplaylist: DataF
         .select("pull_id", "playlist_id", "song_id")
     )
     previous = from_stored.unionByName(from_prev)
+    if applied is not None:
+        previous = previous.unionByName(from_applied)
 
     additions = entries.join(previous, ["pull_id", "playlist_id", "song_id"], "left_anti")
     removals = (
@@ -121,6 +159,26 @@ def diff(playlist_pages: DataFrame, item_pages: DataFrame, songinplaylist: DataF
     return Diff(snapshots=snaps, entries=entries, additions=additions, removals=removals)
 
 
+def snapshot_ids(d: Diff) -> DataFrame:
+    """``playlist_id, pull_id, song_id``: the id set each applied snapshot leaves."""
+    return d.entries.select("playlist_id", "pull_id", "song_id").distinct()
+
+
+def sync_membership_from(songinplaylist: DataFrame, additions: DataFrame, removals: DataFrame):
+    """Membership after additions and removals gathered over several runs."""
+    last_removed = removals.groupBy("playlist_id", "song_id").agg(F.max("pull_id").alias("_removed"))
+    pairs = removals.select("playlist_id", "song_id").distinct()
+    kept = songinplaylist.join(pairs, ["playlist_id", "song_id"], "left_anti").select(
+        "song_id", "playlist_id", "added_at"
+    )
+    surviving = (
+        additions.join(last_removed, ["playlist_id", "song_id"], "left")
+        .where(F.col("_removed").isNull() | (F.col("pull_id") > F.col("_removed")))
+        .select("song_id", "playlist_id", "added_at")
+    )
+    return kept.unionByName(surviving)
+
+
 def playlist_additions(d: Diff) -> DataFrame:
     return d.additions.select("user_id", "pull_id", "playlist_id", "entry_pos", "song_id", "added_at")
 
@@ -158,15 +216,7 @@ def delete_removed_entries(songinplaylist: DataFrame, d: Diff) -> DataFrame:
 
 def sync_membership(songinplaylist: DataFrame, d: Diff) -> DataFrame:
     """The next songinplaylist table after applying every complete snapshot."""
-    last_removed = d.removals.groupBy("playlist_id", "song_id").agg(
-        F.max("pull_id").alias("_removed")
-    )
-    surviving = (
-        d.additions.join(last_removed, ["playlist_id", "song_id"], "left")
-        .where(F.col("_removed").isNull() | (F.col("pull_id") > F.col("_removed")))
-        .select("song_id", "playlist_id", "added_at")
-    )
-    return delete_removed_entries(songinplaylist, d).unionByName(surviving)
+    return sync_membership_from(songinplaylist, d.additions, d.removals)
 
 
 def upsert_playlists(playlist: DataFrame, playlist_pages: DataFrame) -> DataFrame:

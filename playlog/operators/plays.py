@@ -76,7 +76,18 @@ def _pos():
     return F.struct(F.col("page_no"), F.col("item_pos"))
 
 
-def cut_at_anchor(play_pages: DataFrame, listening: DataFrame, max_rounds: int = 1000) -> Cut:
+def cut_at_anchor(
+    play_pages: DataFrame,
+    listening: DataFrame | None = None,
+    anchors: DataFrame | None = None,
+    max_rounds: int = 1000,
+) -> Cut:
+    """Cut every complete pull at its anchor.
+
+    The starting anchor per listener is the latest stored play of
+    ``listening``, or ``anchors`` (``user_id, stored``) when a caller keeps
+    anchors itself, as the hole stream does.
+    """
     spark = play_pages.sparkSession
     pulls = cut_lineage(complete_play_pulls(play_pages))
     items = cut_lineage(accepted_plays(play_pages, pulls, keep_track=True))
@@ -92,7 +103,10 @@ def cut_at_anchor(play_pages: DataFrame, listening: DataFrame, max_rounds: int =
         .withColumnRenamed("played_at", "anchor")
     )
     latest = timed.groupBy("pull_id").agg(F.max("played_at").alias("latest"))
-    stored = listening.groupBy("user_id").agg(F.max("played_at").alias("stored"))
+    if anchors is None:
+        stored = listening.groupBy("user_id").agg(F.max("played_at").alias("stored"))
+    else:
+        stored = anchors.select("user_id", "stored")
     table = (
         pulls.join(latest, "pull_id", "left")
         .join(stored, "user_id", "left")

@@ -17,6 +17,7 @@ from playlog.operators import normalize as N
 from playlog.operators import playlists as PL
 from playlog.operators import plays as Y
 from playlog.sources import pages as P
+from playlog.sources.checkpoints import cut_lineage
 from playlog.sources.status import offset_pull_status
 from playlog.sources.tables import Store, write_table
 
@@ -140,7 +141,9 @@ def complete_tracks(s: Store) -> DataFrame:
         .select("pull_id", "playlist_id")
     )
     entries = P.entry_items(s.item_pages).join(done, ["pull_id", "playlist_id"], "left_semi")
-    return N.landed_tracks(s.play_pages, s.item_pages, s.playlist_pages, plays=plays, entries=entries)
+    return cut_lineage(
+        N.landed_tracks(s.play_pages, s.item_pages, s.playlist_pages, plays=plays, entries=entries)
+    )
 
 
 def insert_new_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,8 +161,10 @@ def ingest_catalog(spark: SparkSession, tables_dir: str, links: str = "all") ->
 
 def changed_tracks(s: Store, diff: PL.Diff, cut: Y.Cut) -> DataFrame:
     """Tracks of added playlist entries and added plays, in feed order."""
-    return N.landed_tracks(
-        s.play_pages, s.item_pages, s.playlist_pages, plays=cut.added, entries=diff.additions
+    return cut_lineage(
+        N.landed_tracks(
+            s.play_pages, s.item_pages, s.playlist_pages, plays=cut.added, entries=diff.additions
+        )
     )
 
 
@@ -189,23 +194,21 @@ def run_sync(
         raise ValueError(f"what must be 'playlists', 'listenings' or 'all', not {what!r}")
     s = Store(spark, tables_dir)
     outputs: dict[str, DataFrame] = {}
-    empty_items = None
-    diff = cut = None
+    plays = P.play_items(s.play_pages).limit(0)
+    entries = P.entry_items(s.item_pages).limit(0)
     if what in ("playlists", "all"):
         diff = _diff(s)
+        entries = diff.additions
         outputs["playlist"] = PL.upsert_playlists(s.playlist, s.playlist_pages)
         outputs["songinplaylist"] = PL.sync_membership(s.songinplaylist, diff)
         outputs["playlist_changes"] = PL.playlist_changes(diff)
     if what in ("listenings", "all"):
         listening, cut = Y.sync_listenings(s.play_pages, s.listening)
+        plays = cut.added
         outputs["listening"] = listening
         outputs["pull_report"] = Y.pull_report(cut)
-    plays = cut.added if cut is not None else empty_items
-    entries = diff.additions if diff is not None else empty_items
-    tracks = N.landed_tracks(
-        s.play_pages, s.item_pages, s.playlist_pages,
-        plays=plays if plays is not None else P.play_items(s.play_pages).limit(0),
-        entries=entries if entries is not None else P.entry_items(s.item_pages).limit(0),
+    tracks = cut_lineage(
+        N.landed_tracks(s.play_pages, s.item_pages, s.playlist_pages, plays=plays, entries=entries)
     )
     cat = C.ingest_catalog(tracks, s.song, s.album, s.artist, s.songbyartist, links)
     outputs["rejected"] = N.reject_bad_records(s.play_pages, s.item_pages)

@@ -82,3 +82,25 @@ def test_unseen_rule_is_idempotent(store, spark):
     numbered = Y.number_plays(fresh, store.listening)
     stored_again = Y.append_plays(store.listening, numbered)
     assert Y.new_plays_unseen(store.play_pages, stored_again).count() == 0
+
+
+def test_run_sync_writes_what_the_queries_return(spark, tmp_path):
+    import os
+
+    from conftest import data_root
+
+    from playlog.plans import sync
+
+    tables = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "next")
+    written = sync.run_sync(spark, tables, out, what="all")
+    assert set(written) >= {"song", "listening", "songinplaylist", "playlist", "pull_report"}
+
+    def same(name, df):
+        got = spark.read.parquet(written[name])
+        assert sorted(rows_of(got), key=str) == sorted(rows_of(df.select(*got.columns)), key=str)
+
+    same("listening", sync.sync_listenings(spark, tables))
+    same("songinplaylist", sync.sync_playlists(spark, tables))
+    same("song", sync.sync_all(spark, tables))
+    same("playlist", sync.upsert_playlists(spark, tables))

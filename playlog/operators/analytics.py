@@ -263,6 +263,51 @@ def cumulative_plays(listening: DataFrame):
     )
 
 
+def plays_by_weekday_hour(listening: DataFrame) -> DataFrame:
+    """Plays per ISO weekday (1 = Monday ... 7 = Sunday) and two-digit UTC hour."""
+    return (
+        listening.groupBy(
+            (F.weekday(F.to_date("played_at")) + 1).alias("weekday"),
+            hour_text("played_at").alias("hourofday"),
+        )
+        .agg(F.count(F.lit(1)).alias("play_count"))
+        .orderBy("weekday", "hourofday")
+    )
+
+
+def listening_streaks(listening: DataFrame) -> DataFrame:
+    """Each listener's longest run of consecutive UTC days with plays.
+
+    Plays are first reduced to one row per (listener, day), so the window
+    that finds runs sorts at most one row per calendar day of a listener's
+    history, however many plays they have. Ties keep the earliest run.
+    """
+    days = listening.groupBy("user_id", F.to_date("played_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    w = Window.partitionBy("user_id").orderBy("day")
+    runs = days.withColumn("_run", F.date_sub("day", F.row_number().over(w).cast("int")))
+    streaks = runs.groupBy("user_id", "_run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("plays").alias("plays"),
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("days"), F.asc("first_day"))
+    return (
+        streaks.withColumn("_rank", F.row_number().over(best))
+        .where("_rank = 1")
+        .select(
+            "user_id",
+            F.date_format("first_day", "yyyy-MM-dd").alias("streak_start"),
+            F.date_format("last_day", "yyyy-MM-dd").alias("streak_end"),
+            F.col("days").cast("bigint").alias("days"),
+            F.col("plays").cast("bigint").alias("plays"),
+        )
+        .orderBy("user_id")
+    )
+
+
 TOP_SONGS_SQL = """
 SELECT l.song_id, s.name, s.artists_names, count(*)::BIGINT AS play_count
 FROM listening l JOIN song s ON l.song_id = s.spotify_id
@@ -414,3 +459,28 @@ SELECT user_id, song_id, listening_id, floor(epoch(played_at))::BIGINT AS x,
        row_number() OVER (PARTITION BY user_id, song_id ORDER BY played_at, listening_id)::BIGINT AS y
 FROM listening WHERE song_id IS NOT NULL
 """
+
+PLAYS_BY_WEEKDAY_HOUR_SQL = """
+SELECT isodow(timezone('UTC', played_at)) AS weekday,
+       strftime(timezone('UTC', played_at), '%H') AS hourofday, count(*)::BIGINT AS play_count
+FROM listening GROUP BY weekday, hourofday ORDER BY weekday, hourofday
+"""
+
+LISTENING_STREAKS_SQL = """
+WITH days AS (
+    SELECT user_id, CAST(timezone('UTC', played_at) AS DATE) AS day, count(*) AS plays
+    FROM listening GROUP BY user_id, day
+), runs AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
+    FROM days
+), streaks AS (
+    SELECT user_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+           sum(plays) AS plays
+    FROM runs GROUP BY user_id, run
+)
+SELECT user_id, strftime(first_day, '%Y-%m-%d') AS streak_start,
+       strftime(last_day, '%Y-%m-%d') AS streak_end, days::BIGINT AS days, plays::BIGINT AS plays
+FROM streaks
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY days DESC, first_day) = 1
+ORDER BY user_id
+"""

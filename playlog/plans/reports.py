@@ -105,6 +105,16 @@ def cumulative_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.cumulative_plays(Store(spark, tables_dir).listening)
 
 
+def plays_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored plays per ISO weekday and UTC hour."""
+    return A.plays_by_weekday_hour(Store(spark, tables_dir).listening)
+
+
+def listening_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's longest run of consecutive listening days."""
+    return A.listening_streaks(Store(spark, tables_dir).listening)
+
+
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight classic analyses in one long result set.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.sources.schemas import TABLES
 
@@ -50,3 +51,24 @@ def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "overwrite")
     path = table_path(out_dir, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+def append_table(df: DataFrame, out_dir: str, name: str) -> str:
+    """Append ``df`` to table ``name`` by column name; absent columns are NULL.
+
+    The table must be stored as a folder of part files; the appended rows
+    become new part files beside the old ones, so readers of the folder see
+    old and new rows together and nothing is rewritten.
+    """
+    columns = [f.name for f in TABLES[name].fields]
+    present = set(df.columns)
+    rows = df.select(
+        *[
+            F.col(c).cast(TABLES[name][c].dataType) if c in present
+            else F.lit(None).cast(TABLES[name][c].dataType).alias(c)
+            for c in columns
+        ]
+    )
+    path = table_path(out_dir, name)
+    rows.write.mode("append").parquet(path)
+    return path

@@ -359,3 +359,44 @@ def test_autocomplete_best_first_and_same_text_same_rows(spark):
     assert by_query[1][0] == (1, "s9")
     assert len(by_query[1]) == 5
     assert by_query[1] == by_query[2]
+
+
+def test_delete_matching_selectors(spark):
+    from playlog.operators.merge import delete_matching
+
+    df = b.songinplaylist(spark, [("t1", "p1", None), ("t1", "p1", None), ("t2", "p1", None),
+                                  (None, "p1", None)])
+    assert delete_matching(df, song_id="t1", playlist_id="p1").count() == 2
+    assert delete_matching(df).count() == 0
+    assert delete_matching(df, song_id=None).count() == 4
+    keys = spark.createDataFrame([("p1", "t2")], "playlist_id string, song_id string")
+    assert delete_matching(df, keys).count() == 3
+
+
+def test_append_rows_to_a_table_folder(spark, tmp_path):
+    from playlog.operators import normalize as N2
+    from playlog.sources.tables import append_table, read_table
+
+    out = str(tmp_path)
+    stored = b.listening(spark, [("u1", 1, "t1", b.at(9, 0, 0), None, None, None)])
+    append_table(stored, out, "listening")
+    feed = [b.play(b.track("t1"), "2020-07-07T09:00:00Z"), b.play(b.track("t2"), "2020-07-07T10:00:00Z")]
+    plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, feed)])
+    append_table(N2.accepted_plays(plays), out, "listening")
+    got = read_table(spark, out, "listening").collect()
+    assert sorted((r.song_id, r.listening_id or 0) for r in got) == [("t1", 0), ("t1", 1), ("t2", 0)]
+
+
+def test_transform_tracks_with_a_python_function(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def shout(names: pd.Series) -> pd.Series:
+        return names.str.upper()
+
+    plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(b.track("t1", "quiet"), "2020-07-07T09:00:00Z")])])
+    from playlog.sources.pages import play_items
+
+    out = N.transform_tracks(play_items(plays), lambda t: t.withField("name", shout(t["name"])))
+    assert [r.track.name for r in out.collect()] == ["QUIET"]

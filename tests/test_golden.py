@@ -391,10 +391,12 @@ def test_transform_tracks_with_a_python_function(spark):
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
-    @pandas_udf("string")
-    def shout(names: pd.Series) -> pd.Series:
+    def upper(names):
         return names.str.upper()
 
+    upper.__annotations__ = {"names": pd.Series, "return": pd.Series}
+    shout = pandas_udf(upper, "string")
+
     plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(b.track("t1", "quiet"), "2020-07-07T09:00:00Z")])])
     from playlog.sources.pages import play_items
 

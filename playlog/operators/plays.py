@@ -15,7 +15,8 @@ anchors are an exclusive running maximum per listener. Starting from the
 guess "every pull adds everything", this fixed-point iteration is exact:
 round k fixes at least the first k pulls of each listener, and in
 practice it settles after one or two rounds. Each round works on one row
-per pull and is checkpointed, so the plan never grows.
+per pull and is materialised in the checkpoint folder, so the plan never
+grows.
 
 The idempotent rule (``new_plays_unseen``) needs no anchors: a play is new
 when no stored row has the same listener, instant and song.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.sequence import positions, running_max
 from playlog.operators.normalize import accepted_plays
-from playlog.sources.checkpoints import checkpoint_root, cut_lineage
+from playlog.sources.checkpoints import cut_lineage
 from playlog.sources.status import cursor_pull_status
 
 PLAY_COLUMNS = [
@@ -88,7 +89,6 @@ def cut_at_anchor(
     ``listening``, or ``anchors`` (``user_id, stored``) when a caller keeps
     anchors itself, as the hole stream does.
     """
-    spark = play_pages.sparkSession
     pulls = cut_lineage(complete_play_pulls(play_pages))
     items = cut_lineage(accepted_plays(play_pages, pulls, keep_track=True))
     timed = items.select("pull_id", "page_no", "item_pos", "played_at")
@@ -117,9 +117,7 @@ def cut_at_anchor(
         df = running_max(df, ["user_id"], ["pull_id"], "_chunk", gain, "_earlier", exclusive=True)
         return df.withColumn("_next", F.greatest("stored", "_earlier")).drop("_earlier")
 
-    checkpoint_root(spark)
-    current = anchors_from(table, "latest").withColumnRenamed("_next", "anchor")
-    current = current.checkpoint(eager=True)
+    current = cut_lineage(anchors_from(table, "latest").withColumnRenamed("_next", "anchor"))
     for _ in range(max_rounds):
         looked = current.join(lookup, ["pull_id", "anchor"], "left")
         looked = looked.withColumn(
@@ -131,10 +129,8 @@ def cut_at_anchor(
         if changed == 0:
             current = looked
             break
-        current = (
-            nxt.drop("anchor", "gain", "before_max", "match_pos")
-            .withColumnRenamed("_next", "anchor")
-            .checkpoint(eager=True)
+        current = cut_lineage(
+            nxt.drop("anchor", "gain", "before_max", "match_pos").withColumnRenamed("_next", "anchor")
         )
     else:
         raise RuntimeError("anchor iteration did not settle")

@@ -42,11 +42,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 
     Used for intermediates that a job reads several times (a snapshot's
-    entries, the accepted plays of complete pulls), so they are computed
-    once and survive the loss of the executors that computed them.
+    entries, the accepted plays of complete pulls, per-pull tables of an
+    iteration): they are computed once and survive the loss of the
+    executors that computed them.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -114,3 +114,77 @@ def running_max(
 def day_chunk(ts_col: str) -> Column:
     """Day number of an instant: a chunk for orders that start with it."""
     return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400))
+
+
+def run_starts(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    chunk: str,
+    value_col: str,
+    out_col: str = "run_start",
+) -> DataFrame:
+    """Add ``out_col``: the group position of the first row of the row's run.
+
+    A run is a maximal stretch of consecutive rows (in ``order_cols``
+    order) with equal, non-NULL ``value_col``; a NULL value is a run of
+    its own. One window over ``(group, chunk)`` finds runs inside each
+    chunk; a per-chunk summary (row count, first and last value, length of
+    the leading run, start of the last run) then tells which leading runs
+    continue from the previous chunk and where those runs began, so the
+    rows are sorted once and only the summary moves again.
+    """
+    group_cols = list(group_cols)
+    v = F.col(value_col)
+    w = Window.partitionBy(*group_cols, chunk).orderBy(*order_cols)
+    rows = (
+        df.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_lag", F.lag(value_col).over(w))
+        .withColumn(
+            "_local",
+            F.max(
+                F.when(
+                    (F.col("_rn") == 1) | v.isNull() | F.col("_lag").isNull() | (v != F.col("_lag")),
+                    F.col("_rn"),
+                )
+            ).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+    )
+    summary = rows.groupBy(*group_cols, chunk).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(value_col, "_rn").alias("_first"),
+        F.max_by(value_col, "_rn").alias("_last"),
+        F.count(F.when(F.col("_local") == 1, 1)).alias("_lead"),
+        F.max("_local").alias("_last_start"),
+    )
+    across = Window.partitionBy(*group_cols).orderBy(chunk)
+    summary = (
+        summary.withColumn(
+            "_offset",
+            F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn(
+            "_continues",
+            F.coalesce(F.col("_first") == F.lag("_last").over(across), F.lit(False)),
+        )
+        .withColumn(
+            "_val",
+            F.when(
+                ~(F.col("_continues") & (F.col("_lead") == F.col("_n"))),
+                F.col("_offset") + F.col("_last_start"),
+            ),
+        )
+        .withColumn(
+            "_ends",
+            F.max("_val").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        .withColumn("_carried", F.lag("_ends").over(across))
+        .select(*group_cols, chunk, "_offset", "_continues", "_carried")
+    )
+    out = rows.join(summary, [*group_cols, chunk], "inner")
+    return out.withColumn(
+        out_col,
+        F.when((F.col("_local") == 1) & F.col("_continues"), F.col("_carried")).otherwise(
+            F.col("_offset") + F.col("_local")
+        ),
+    ).drop("_rn", "_lag", "_local", "_offset", "_continues", "_carried")

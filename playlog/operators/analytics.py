@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import day_text, decade_of, epoch_seconds, hour_text
-from playlog.functions.sequence import day_chunk, positions, running_max
+from playlog.functions.sequence import day_chunk, positions, run_starts
 
 
 def top_k(df: DataFrame, order, n: int, per: list[str] | None = None) -> DataFrame:
@@ -105,22 +105,9 @@ def loop_runs(listening: DataFrame) -> DataFrame:
     plays = listening.select("user_id", "listening_id", "song_id", "played_at").withColumn(
         "_day", day_chunk("played_at")
     )
-    order = ["played_at", "listening_id"]
-    scanned = positions(
-        plays, ["user_id"], order, "_day", pos_col="_pos", prev_of="song_id",
-        prev_col="_prev", first_col="_first",
-    )
-    starts = scanned.withColumn(
-        "_start",
-        F.when(
-            F.col("_first")
-            | F.col("song_id").isNull()
-            | F.col("_prev").isNull()
-            | (F.col("song_id") != F.col("_prev")),
-            F.col("_pos"),
-        ),
+    labelled = run_starts(
+        plays, ["user_id"], ["played_at", "listening_id"], "_day", "song_id", "_run"
     )
-    labelled = running_max(starts, ["user_id"], order, "_day", "_start", "_run")
     return (
         labelled.where(F.col("song_id").isNotNull())
         .groupBy("user_id", "_run")

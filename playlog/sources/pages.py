@@ -4,7 +4,8 @@ A fetcher lands one row per fetched page. Pages can land twice (sometimes
 with different content), so each page key keeps exactly one copy: the
 latest ``fetched_at``, then the copy with more usable items (items with a
 track), then the lower hash of the body, which makes the choice
-deterministic whatever the file or partition order. Error pages and
+deterministic whatever the file or partition order. Exact copies are
+interchangeable, so any one of them is kept. Error pages and
 pages with NULL ``items`` contribute no items.
 
 Positions are carried from the scan (``page_no``, ``item_pos``, the list
@@ -38,27 +39,55 @@ def _usable_items(pages: DataFrame) -> F.Column:
 def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
     """Keep one copy per page key: latest fetch, most usable items, lower hash.
 
-    The ordering values are computed before the shuffle. With ``columns``
-    (names or Columns), only the keys and those columns travel through the
-    shuffle, so checks that need a few page fields never move page bodies.
+    Duplicates are rare, so the page keys that occur more than once are
+    found first from the key columns alone (a narrow scan and a small
+    aggregate). Pages with a unique key pass straight through; only pages
+    whose key repeats are ranked, so page bodies are never shuffled just to
+    drop the few extra copies. The repeated-key table joins the pages by
+    broadcast when Spark measures it small, else by a shuffle join.
+
+    With ``columns`` (names or Columns), only the keys and those columns
+    are kept. Such narrow rows are cheap to move, so then every copy is
+    ranked by one window over the page key, without the repeated-key pass.
     """
+    keys = list(keys)
     keep = [F.col(k) for k in keys] + (
         [F.col(c) if isinstance(c, str) else c for c in columns]
         if columns
         else [F.col(c) for c in pages.columns if c not in keys]
     )
-    ranked = pages.select(
+    order = [F.desc("_fetched"), F.desc("_usable"), F.asc("_hash")]
+    if columns:
+        ranked = pages.select(
+            *keep,
+            F.col("fetched_at").alias("_fetched"),
+            _usable_items(pages).alias("_usable"),
+            F.xxhash64("body").alias("_hash"),
+        )
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return (
+            ranked.withColumn("_copy", F.row_number().over(w))
+            .where("_copy = 1")
+            .drop("_copy", "_fetched", "_usable", "_hash")
+        )
+    repeated = (
+        pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    )
+    flagged = pages.join(repeated, keys, "left")
+    single = flagged.where(F.col("_copies").isNull()).select(*keep)
+    ranked = flagged.where(F.col("_copies").isNotNull()).select(
         *keep,
         F.col("fetched_at").alias("_fetched"),
         _usable_items(pages).alias("_usable"),
         F.xxhash64("body").alias("_hash"),
     )
-    w = Window.partitionBy(*keys).orderBy(F.desc("_fetched"), F.desc("_usable"), F.asc("_hash"))
-    return (
+    w = Window.partitionBy(*keys).orderBy(*order)
+    chosen = (
         ranked.withColumn("_copy", F.row_number().over(w))
         .where("_copy = 1")
         .drop("_copy", "_fetched", "_usable", "_hash")
     )
+    return single.unionByName(chosen)
 
 
 def _usable(pages: DataFrame) -> DataFrame:

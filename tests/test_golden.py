@@ -402,3 +402,23 @@ def test_transform_tracks_with_a_python_function(spark):
 
     out = N.transform_tracks(play_items(plays), lambda t: t.withField("name", shout(t["name"])))
     assert [r.track.name for r in out.collect()] == ["QUIET"]
+
+
+def test_duplicate_pages_keep_one_chosen_copy(spark):
+    from playlog.sources.pages import PLAY_PAGE_KEY, dedupe_pages
+
+    full = [b.play(b.track("t1"), "2020-07-07T10:00:00Z"), b.play(b.track("t2"), "2020-07-07T09:00:00Z")]
+    holed = [b.play(None, "2020-07-07T10:00:00Z"), b.play(b.track("t2"), "2020-07-07T09:00:00Z")]
+    later = b.T0 + dt.timedelta(minutes=5)
+    pages = [
+        b.play_page("u1", 1, 0, holed), b.play_page("u1", 1, 0, full),
+        b.play_page("u1", 2, 0, full), b.play_page("u1", 2, 0, full),
+        b.play_page("u1", 3, 0, full), b.play_page("u1", 3, 0, holed, fetched=later),
+        b.play_page("u1", 4, 0, full),
+    ]
+    plays, _, _ = b.frames(spark, plays=pages)
+    kept = {r.pull_id: sum(i.track is not None for i in r.body["items"])
+            for r in dedupe_pages(plays, PLAY_PAGE_KEY).collect()}
+    assert kept == {1: 2, 2: 2, 3: 1, 4: 2}
+    narrow = dedupe_pages(plays, PLAY_PAGE_KEY, F.size("body.items").alias("n")).collect()
+    assert sorted(r.pull_id for r in narrow) == [1, 2, 3, 4]

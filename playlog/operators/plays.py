@@ -198,17 +198,16 @@ def pull_report(cut: Cut) -> DataFrame:
     )
 
 
-def new_plays_unseen(play_pages: DataFrame, listening: DataFrame) -> DataFrame:
-    """Accepted plays of complete pulls that no stored row already holds.
+def unseen(items: DataFrame, listening: DataFrame) -> DataFrame:
+    """Accepted plays (``accepted_plays`` rows, extra columns kept) not stored yet.
 
     Equality is on (listener, instant, song); among equal landed plays the
     first in (pull_id, page_no, item_pos) is kept. The stored side is first
-    narrowed to the listener-days the pulls touch, so the anti-join reads a
-    slice of the history rather than all of it.
+    narrowed to the listener-days the plays touch, so the anti-join reads a
+    slice of the history rather than all of it (and, when the history is
+    stored partitioned by day, only that slice's files).
     """
-    items = accepted_plays(play_pages, complete_play_pulls(play_pages)).withColumn(
-        "_day", F.to_date("played_at")
-    )
+    items = items.withColumn("_day", F.to_date("played_at"))
     touched = items.select("user_id", "_day").distinct()
     near = (
         listening.select("user_id", "played_at", "song_id")
@@ -217,11 +216,13 @@ def new_plays_unseen(play_pages: DataFrame, listening: DataFrame) -> DataFrame:
     )
     fresh = items.join(near, ["user_id", "_day", "played_at", "song_id"], "left_anti")
     w = Window.partitionBy("user_id", "played_at", "song_id").orderBy("pull_id", "page_no", "item_pos")
-    return (
-        fresh.withColumn("_n", F.row_number().over(w))
-        .where("_n = 1")
-        .select(*PLAY_COLUMNS)
-    )
+    return fresh.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_day")
+
+
+def new_plays_unseen(play_pages: DataFrame, listening: DataFrame) -> DataFrame:
+    """Accepted plays of complete pulls that no stored row already holds."""
+    items = accepted_plays(play_pages, complete_play_pulls(play_pages))
+    return unseen(items, listening).select(*PLAY_COLUMNS)
 
 
 def as_listening(numbered: DataFrame) -> DataFrame:

@@ -155,14 +155,24 @@ def new_plays(play_pages: DataFrame, listening: DataFrame) -> DataFrame:
     return cut_at_anchor(play_pages, listening).added.select(*PLAY_COLUMNS)
 
 
-def number_plays(added: DataFrame, listening: DataFrame) -> DataFrame:
+def top_ids(listening: DataFrame) -> DataFrame:
+    """``user_id, top``: each listener's highest stored listening id."""
+    return listening.groupBy("user_id").agg(F.max("listening_id").alias("top"))
+
+
+def number_plays(
+    added: DataFrame, listening: DataFrame | None = None, tops: DataFrame | None = None
+) -> DataFrame:
     """Continue each listener's ``listening_id`` over the added rows.
 
     Ids follow (pull_id, page_no, item_pos), so within a pull the newest
     play gets the lowest id. Positions are computed per (listener, pull)
-    chunk, so one listener's many pulls never sort in one task.
+    chunk, so one listener's many pulls never sort in one task. The
+    starting ids come from ``listening``, or from ``tops`` (``user_id,
+    top``) when a caller keeps them itself, as the play stream does.
     """
-    top = listening.groupBy("user_id").agg(F.max("listening_id").alias("_top"))
+    source = tops if tops is not None else top_ids(listening)
+    top = source.select("user_id", F.col("top").alias("_top"))
     ranked = positions(
         added.withColumn("_chunk", F.col("pull_id")),
         ["user_id"],

@@ -123,7 +123,9 @@ def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     hour, most popular, playlist decades), ``position`` is the row's place
     in that analysis's order, ``label`` is the row's key as text and
     ``value`` its main measure; ``row`` holds the whole result row as JSON
-    with NULLs kept.
+    with NULLs kept. Positions come from a window over each finished result
+    set, which is at most 100 rows (24 hours, or one row per decade), so
+    ranking it in one partition is bounded.
     """
     s = Store(spark, tables_dir)
     parts = [

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playlog.operators import playlists as PL
 from playlog.operators.normalize import playlist_row
 from playlog.sources.pages import playlist_listing
-from playlog.sources.schemas import ITEM_PAGES, PLAYLIST_PAGES, PLAYLIST_TABLE
+from playlog.operators.merge import upsert
+from playlog.sources.schemas import ITEM_PAGES, PLAYLIST_PAGES
 from playlog.sources.status import listing_status
 from playlog.streaming.common import page_stream, read_batch, read_batches, write_batch
 
@@ -38,8 +39,10 @@ ADDITIONS = (
     "added_at timestamp"
 )
 REMOVALS = "user_id string, pull_id bigint, playlist_id string, song_id string"
-VERSIONS = PLAYLIST_TABLE.simpleString()[len("struct<"):-1].replace(":", " ") + \
-    ", pull_id bigint, list_pos int"
+VERSIONS = (
+    "spotify_id string, api_url string, web_url string, cover_url string, name string, "
+    "is_public boolean, owner_name string, pull_id bigint, list_pos int"
+)
 
 
 def envelope(list_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
@@ -165,3 +168,10 @@ def change_feed(spark: SparkSession, state_dir: str) -> DataFrame:
         "entry_pos int, song_id string, song_name string"
     )
     return read_batches(spark, state_dir, "changes", _schema(spark, ddl), 2**62)
+
+
+def playlists(spark: SparkSession, playlist: DataFrame, state_dir: str) -> DataFrame:
+    """The playlist table with every complete listing the stream has seen, latest wins."""
+    versions = read_batches(spark, state_dir, "versions", _schema(spark, VERSIONS), 2**62)
+    ordered = versions.withColumn("_order", F.struct("pull_id", "list_pos")).drop("pull_id", "list_pos")
+    return upsert(playlist, ordered, "spotify_id", "_order")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import day_text, decade_of, epoch_seconds, hour_text
-from playlog.functions.sequence import day_chunk, positions, run_starts
+from playlog.functions.sequence import day_chunk, positions, run_starts, running_max
 
 
 def top_k(df: DataFrame, order, n: int, per: list[str] | None = None) -> DataFrame:
@@ -295,6 +295,45 @@ def listening_streaks(listening: DataFrame) -> DataFrame:
     )
 
 
+def listening_sessions(listening: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's plays split into sessions at gaps over ``gap_minutes``.
+
+    One row per session: first and last play time, plays, distinct songs
+    and length in minutes. Plays are ordered by ``played_at`` then
+    ``listening_id``; the previous play and the running session start come
+    from the chunked scans, so a heavy listener never sorts in one task.
+    """
+    plays = listening.select("user_id", "listening_id", "song_id", "played_at").withColumn(
+        "_day", day_chunk("played_at")
+    )
+    order = ["played_at", "listening_id"]
+    scanned = positions(
+        plays, ["user_id"], order, "_day", pos_col="_pos", prev_of="played_at",
+        prev_col="_prev", first_col="_first",
+    )
+    gap = F.unix_micros("played_at") - F.unix_micros("_prev")
+    starts = scanned.withColumn(
+        "_start",
+        F.when(F.col("_first") | (gap > F.lit(gap_minutes * 60 * 1_000_000)), F.col("_pos")),
+    )
+    labelled = running_max(starts, ["user_id"], order, "_day", "_start", "_session")
+    return (
+        labelled.groupBy("user_id", "_session")
+        .agg(
+            F.min("played_at").alias("session_start"),
+            F.max("played_at").alias("session_end"),
+            F.count(F.lit(1)).alias("plays"),
+            F.count_distinct("song_id").alias("songs"),
+        )
+        .withColumn(
+            "minutes",
+            (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(60_000_000.0),
+        )
+        .drop("_session")
+        .orderBy("user_id", "session_start")
+    )
+
+
 TOP_SONGS_SQL = """
 SELECT l.song_id, s.name, s.artists_names, count(*)::BIGINT AS play_count
 FROM listening l JOIN song s ON l.song_id = s.spotify_id
@@ -471,3 +510,25 @@ FROM streaks
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY days DESC, first_day) = 1
 ORDER BY user_id
 """
+
+LISTENING_SESSIONS_SQL = """
+WITH ordered AS (
+    SELECT user_id, listening_id, song_id, played_at,
+           lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at, listening_id) AS prev
+    FROM listening
+), flagged AS (
+    SELECT *, CASE WHEN prev IS NULL OR epoch_us(played_at) - epoch_us(prev) > 1800000000
+                   THEN 1 ELSE 0 END AS is_start
+    FROM ordered
+), labelled AS (
+    SELECT *, sum(is_start) OVER (
+        PARTITION BY user_id ORDER BY played_at, listening_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM flagged
+)
+SELECT user_id, min(played_at) AS session_start, max(played_at) AS session_end,
+       count(*)::BIGINT AS plays, count(DISTINCT song_id)::BIGINT AS songs,
+       (epoch_us(max(played_at)) - epoch_us(min(played_at))) / 60000000.0 AS minutes
+FROM labelled GROUP BY user_id, session
+ORDER BY user_id, session_start
+"""

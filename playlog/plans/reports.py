@@ -115,6 +115,11 @@ def listening_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.listening_streaks(Store(spark, tables_dir).listening)
 
 
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's listening sessions, split at gaps over 30 minutes."""
+    return A.listening_sessions(Store(spark, tables_dir).listening)
+
+
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight classic analyses in one long result set.
 

@@ -31,18 +31,6 @@ from playlog.sources.pages import entry_items, play_items, playlist_listing
 
 UNLISTED = 2**31 - 1
 
-SONG_COLUMNS = [
-    "spotify_id", "api_url", "web_url", "name", "cover_url", "duration", "explicit", "isrc",
-    "is_local", "popularity", "preview_url", "track_number", "album_id", "album_name",
-    "artists_names",
-]
-ALBUM_COLUMNS = [
-    "spotify_id", "api_url", "web_url", "cover_url", "name", "release_date",
-    "release_date_precision", "type",
-]
-ARTIST_COLUMNS = ["spotify_id", "api_url", "web_url", "name"]
-PLAYLIST_COLUMNS = ["spotify_id", "api_url", "web_url", "cover_url", "name", "is_public", "owner_name"]
-
 
 def transform_tracks(items: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
     """Replace the ``track`` column by ``fn(track)``.

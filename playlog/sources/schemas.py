@@ -248,5 +248,3 @@ STORED_TABLES = (
     "songinplaylist",
     "listening",
 )
-
-COLUMNS = {name: [f.name for f in schema.fields] for name, schema in TABLES.items()}

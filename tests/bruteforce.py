@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from playlog.sources.pages import ITEM_PAGE_KEY, PLAY_PAGE_KEY, PLAYLIST_PAGE_KEY, dedupe_pages
+from playlog.sources.pages import dedupe_pages
 
 INSTANT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$")
 
@@ -180,9 +180,6 @@ def playlist_sync(playlist_pages, item_pages, stored_rows):
     for pl, pulls in by_playlist.items():
         for pull in sorted(pulls):
             rows = sorted(entries[(pull, pl)])
-            user = None
-            for r in rows:
-                user = r[3]
             ids = {r[1] for r in rows}
             before = {s for s, _ in membership[pl] if s is not None}
             for s in sorted(before - ids):

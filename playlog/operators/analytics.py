@@ -295,6 +295,22 @@ def listening_streaks(listening: DataFrame) -> DataFrame:
     )
 
 
+def top_songs_by_month(listening: DataFrame, song: DataFrame, n: int = 10) -> DataFrame:
+    """Each listener's ``n`` most played songs per UTC month ('yyyy-MM').
+
+    Counted per (listener, month, song) before the join; ties by song id.
+    """
+    counts = (
+        listening.where(F.col("song_id").isNotNull())
+        .groupBy("user_id", F.date_format("played_at", "yyyy-MM").alias("month"), "song_id")
+        .agg(F.count(F.lit(1)).alias("play_count"))
+    )
+    joined = counts.join(
+        song.select(F.col("spotify_id").alias("song_id"), "name", "artists_names"), "song_id"
+    ).select("user_id", "month", "song_id", "name", "artists_names", "play_count")
+    return top_k(joined, [F.desc("play_count"), F.asc("song_id")], n, ["user_id", "month"])
+
+
 def listening_sessions(listening: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each listener's plays split into sessions at gaps over ``gap_minutes``.
 
@@ -532,3 +548,11 @@ SELECT user_id, min(played_at) AS session_start, max(played_at) AS session_end,
 FROM labelled GROUP BY user_id, session
 ORDER BY user_id, session_start
 """
+
+TOP_SONGS_BY_MONTH_SQL = """
+SELECT l.user_id, strftime(timezone('UTC', l.played_at), '%Y-%m') AS month, l.song_id, s.name,
+       s.artists_names, count(*)::BIGINT AS play_count
+FROM listening l JOIN song s ON l.song_id = s.spotify_id
+GROUP BY l.user_id, month, l.song_id, s.name, s.artists_names
+QUALIFY row_number() OVER (PARTITION BY l.user_id, month ORDER BY count(*) DESC, l.song_id) <= 10
+"""

@@ -115,6 +115,12 @@ def listening_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.listening_streaks(Store(spark, tables_dir).listening)
 
 
+def top_songs_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's 10 most played songs per UTC month."""
+    s = Store(spark, tables_dir)
+    return A.top_songs_by_month(s.listening, s.song)
+
+
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's listening sessions, split at gaps over 30 minutes."""
     return A.listening_sessions(Store(spark, tables_dir).listening)

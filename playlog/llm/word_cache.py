@@ -1,0 +1,121 @@
+"""Encoding with the tokenizers library, each distinct piece of text once.
+
+A tokenizer cuts a text into pieces that never influence each other, mostly
+words, and running text repeats its words. So the library encodes each distinct
+piece once per Python worker, and a text is the concatenation of its pieces.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Callable, Iterable
+from functools import lru_cache
+
+import numpy as np
+
+#: Pieces kept per worker, at roughly 200 bytes each.
+KEPT_PIECES = 600_000
+#: Longer pieces are rarely seen twice and aren't kept.
+KEPT_CHARS = 64
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file, by default in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+#: A Latin letter never shares a piece with the punctuation or space after it.
+_WORD_END = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,!?;:\s])|(?<=[.,!?;:])(?=\n)|(?<=\S\n)(?=\S)")
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+@lru_cache(maxsize=4)
+def load_tokenizer(path: str):
+    """The tokenizer in ``path`` without truncation and padding, once per worker."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class PieceEncoder:
+    """Concatenates the ids of pieces that can be encoded apart.
+
+    New pieces are encoded together, as one text with a special token between
+    them: the library cuts a text at special tokens before anything else.
+    ``encode_long`` encodes pieces that are too long to be worth keeping.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        encode_long: Callable[[str], Iterable[int]] | None = None,
+        separator: str = "<|endoftext|>",
+        ignore_case: bool = False,
+    ):
+        self.tokenizer = load_tokenizer(path)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.encode_long = encode_long or self._encode
+        self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
+        self.ignore_case = ignore_case
+        tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        ends = np.array([t.endswith("</w>") for t in tokens])
+        #: Which ids end a word, for vocabularies that mark it.
+        self.word_ends = ends if ends.any() else None
+        self.known: dict[str, bytes] = {}
+
+    def _parts(self, piece: str) -> list[str]:
+        """Smaller pieces, shared by more words, whose ids make up those of ``piece``."""
+        return _WORD_END.split(piece.lower() if self.ignore_case and piece.isascii() else piece)
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode the unknown ones of ``pieces``; the long ones are returned, not kept."""
+        new = set(pieces).difference(self.known)
+        if len(self.known) + len(new) > KEPT_PIECES:
+            self.known.clear()
+            new = set(pieces)
+        apart = {p for p in new if len(p) > KEPT_CHARS or self.separator[0] in p}
+        parts = {p: self._parts(p) for p in new - apart}
+        self._encode_together(list({x for p in parts.values() for x in p}.difference(self.known)))
+        for piece, own in parts.items():
+            if len(own) > 1 or own[0] != piece:
+                self.known[piece] = b"".join(map(self.known.__getitem__, own))
+        return {p: np.array(self.encode_long(p), self.dtype).tobytes() for p in apart}
+
+    def _encode_together(self, pieces: list[str]) -> None:
+        """Encode unknown pieces as one text and cut its ids at their borders."""
+        if self.word_ends is not None:
+            words = [p for p in pieces if _LATIN_WORD.fullmatch(p)]
+            ids = self._joined(words, " ")
+            self._keep(words, ids, np.flatnonzero(self.word_ends[ids]) + 1, 0)
+            pieces = [p for p in pieces if p not in self.known]
+        ids = self._joined(pieces, self.separator)
+        borders = np.flatnonzero(ids == self.separator_id)
+        self._keep(pieces, ids, np.append(borders, len(ids)), 1)
+
+    def _joined(self, pieces: list[str], between: str) -> np.ndarray:
+        [row] = self.tokenizer.encode_batch_fast([between.join(pieces)], add_special_tokens=False)
+        return np.array(row.ids, self.dtype)
+
+    def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Know each piece by the ids up to its end; ``gap`` ids lie between pieces."""
+        if not pieces:
+            return
+        data, size, at = ids.tobytes(), ids.itemsize, 0
+        for piece, end in zip(pieces, ends.tolist(), strict=True):
+            self.known[piece] = data[at * size : end * size]
+            at = end + gap
+
+    def ids(self, pieces: list[str]) -> bytes:
+        """The ids of all ``pieces`` in a row, little-endian in ``dtype``."""
+        try:
+            return b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:
+            apart = self._learn(pieces)
+        if not apart:
+            return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(apart[p] if p in apart else self.known[p] for p in pieces)

@@ -101,13 +101,23 @@ class EliasFano:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, ignore_case=True)
+    return PieceEncoder(path)
+
+
+def _words(text: str) -> list[str]:
+    """The words of ``text``, in lower case where that surely is what the vocabulary does."""
+    try:
+        if "<|" not in text and text.encode("latin-1"):
+            text = text.lower()
+    except UnicodeEncodeError:
+        pass
+    return text.replace("\n", " ").split(" ")
 
 
 def encode_words(text: str | None, path: str, end_id: int) -> np.ndarray:
     """Ids of a text under a vocabulary that drops white space, with the end id."""
     encoder = _encoder(path)
-    ids = np.frombuffer(encoder.ids((text or "").replace("\n", " ").split(" ")), encoder.dtype)
+    ids = np.frombuffer(encoder.ids(_words(text or "")), encoder.dtype)
     return np.append(ids, encoder.dtype.type(end_id))
 
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces kept per worker, at roughly 200 bytes each.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 450_000
 #: Longer pieces are rarely seen twice and aren't kept.
 KEPT_CHARS = 64
 
@@ -52,13 +52,11 @@ class PieceEncoder:
         path: str,
         encode_long: Callable[[str], Iterable[int]] | None = None,
         separator: str = "<|endoftext|>",
-        ignore_case: bool = False,
     ):
         self.tokenizer = load_tokenizer(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.encode_long = encode_long or self._encode
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
-        self.ignore_case = ignore_case
         tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         ends = np.array([t.endswith("</w>") for t in tokens])
         #: Which ids end a word, for vocabularies that mark it.
@@ -67,7 +65,7 @@ class PieceEncoder:
 
     def _parts(self, piece: str) -> list[str]:
         """Smaller pieces, shared by more words, whose ids make up those of ``piece``."""
-        return _WORD_END.split(piece.lower() if self.ignore_case and piece.isascii() else piece)
+        return _WORD_END.split(piece)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

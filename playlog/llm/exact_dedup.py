@@ -75,16 +75,24 @@ def repeated_filter(keys: DataFrame, key: str, filter_words: int = FILTER_WORDS)
     )
 
 
-def mark_repeated(
-    rows: DataFrame, key: str, repeated: DataFrame, filter_words: int = FILTER_WORDS
+def bloom_filter(keys: DataFrame, key: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The Bloom filter of all the 64-bit keys, in the same form."""
+    bits = keys.select(
+        _word(F.col(key), filter_words).alias("filter_word"), _bits(F.col(key)).alias("bits")
+    )
+    return bits.groupBy("filter_word").agg(F.bit_or("bits").alias("filter_bits"))
+
+
+def mark_found(
+    rows: DataFrame, key: str, words: DataFrame, filter_words: int = FILTER_WORDS
 ) -> DataFrame:
-    """Second pass: add ``maybe_repeated``, false only for keys that occur once."""
+    """Second pass: add ``maybe_found``, false only for keys that aren't in the filter."""
     bits = _bits(F.col(key))
     found = F.col("filter_bits").bitwiseAND(bits) == bits
     return (
         rows.withColumn("filter_word", _word(F.col(key), filter_words))
-        .join(F.broadcast(repeated), "filter_word", "left")
-        .withColumn("maybe_repeated", F.coalesce(found, F.lit(False)))
+        .join(F.broadcast(words), "filter_word", "left")
+        .withColumn("maybe_found", F.coalesce(found, F.lit(False)))
         .drop("filter_word", "filter_bits")
     )
 
@@ -102,10 +110,10 @@ def duplicate_report(
             F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"),
         ).withColumn("key", F.xxhash64("text_sha256"))
     )
-    marked = mark_repeated(
+    marked = mark_found(
         digests, "key", repeated_filter(digests, "key", filter_words), filter_words
     )
-    once = marked.where(~F.col("maybe_repeated")).select(
+    once = marked.where(~F.col("maybe_found")).select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
@@ -113,7 +121,7 @@ def duplicate_report(
         "text_sha256",
     )
     copies = (
-        marked.where("maybe_repeated")
+        marked.where("maybe_found")
         .groupBy("text_sha256", "doc_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -143,15 +151,15 @@ def drop_duplicates(
         normalised(F.col(text_col)).alias("same"),
     )
     keys = rows.select(F.xxhash64("same").alias("key"))
-    marked = mark_repeated(
+    marked = mark_found(
         rows.withColumn("key", F.xxhash64("same")),
         "key",
         repeated_filter(keys, "key", filter_words),
         filter_words,
     )
-    once = marked.where(~F.col("maybe_repeated")).select("row")
+    once = marked.where(~F.col("maybe_found")).select("row")
     kept = (
-        marked.where("maybe_repeated")
+        marked.where("maybe_found")
         .withColumn("digest", F.sha2("same", 256))
         .groupBy("digest")
         .agg(F.max_by("row", "rank").alias("row"))

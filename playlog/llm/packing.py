@@ -134,7 +134,7 @@ def pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
 def pack(
     docs: DataFrame, source: Column, cluster: Column, id_col: str = "doc_id", text_col: str = "text",
     capacity: int = CAPACITY,
-) -> DataFrame:
+) -> DataFrame:
     """Place every document: ``doc_id``, the piece's ``start`` and ``end``, ``bin_id`` and ``slot``."""
     groups = -(-docs.count() // GROUP_ROWS) or 1
     narrow = docs.select(

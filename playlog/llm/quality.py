@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from playlog.sources.tables import table_path
 
 #: Hashed trigram features.
-BUCKETS = 2048
+BUCKETS = 1024
 #: Expected number of texts the scorer is trained on.
-SAMPLE_TEXTS = 6000
+SAMPLE_TEXTS = 4000
 #: Least score of a text that stays.
 LEAST_SCORE = 0.75
 
@@ -59,7 +59,7 @@ def measures(text: str) -> np.ndarray:
     parts = (
         (upper, letters), (counts[_SYMBOLS].sum(), visible), (same, len(words)),
         (counts[124], len(words)), (open_lines, len(lines)), (top, len(words)),
-    )
+    )
     return np.array([min(1.0, a / max(b, 1)) for a, b in parts])
 
 
@@ -72,7 +72,7 @@ def votes(measured: np.ndarray) -> str:
 def features(text: str, measured: np.ndarray) -> np.ndarray:
     """Shares of hashed byte trigrams, then the labellers' measures."""
     data = np.frombuffer(text.encode(), np.uint8).astype(np.uint32)
-    hashed = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA6B + data[2:] * 0xC2B2AE35) >> 21
+    hashed = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA6B + data[2:] * 0xC2B2AE35) >> 22
     shares = np.bincount(hashed, minlength=BUCKETS)[:BUCKETS] / max(len(hashed), 1)
     return np.append(shares, measured)
 
@@ -100,7 +100,7 @@ def label_model(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> t
 def train(rows: np.ndarray, labels: np.ndarray, rounds: int = 400) -> np.ndarray:
     """Weights, and a bias at the end, of a logistic scorer for soft labels."""
     mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-4
-    scaled = ((rows - mean) / spread).astype(np.float32)
+    scaled = (rows - mean.astype(np.float32)) / spread.astype(np.float32)
     weights, speed, bias = np.zeros(rows.shape[1], np.float32), 0.0, 0.0
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(scaled @ weights + bias, -30, 30))) - labels
@@ -142,7 +142,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     sample = texts.sample(share, seed=11).select(_examples(F.col("text"), True).alias("e")).select("e.*").toPandas()
     if sample.empty:
         return np.zeros(BUCKETS + len(LABELLERS) + 1)
-    return train(np.stack(sample["features"]), sample["votes"].map(posterior).to_numpy())
+    return train(np.stack(sample.pop("features")), sample["votes"].map(posterior).to_numpy())
 
 
 def score(text: Column, weights: np.ndarray) -> Column:

@@ -129,10 +129,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                 ids = np.array([r["vec_id"] for r in rows])
                 query_ids = np.array([r["query_id"] for r in asked])
                 scores = _scores(_matrix([r["q"] for r in asked], width), _matrix([r["x"] for r in rows], width))
+                best = []
                 for query, own in zip(query_ids, scores, strict=True):
                     other = np.flatnonzero(ids != query)
-                    best = other[_best(ids[other], own[other], k)]
-                    yield pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": own[best]})
+                    best.append(other[_best(ids[other], own[other], k)])
+                at, which = np.repeat(np.arange(len(best)), list(map(len, best))), np.concatenate(best)
+                yield pd.DataFrame({"query_id": query_ids[at], "vec_id": ids[which], "score": scores[at, which]})
 
     def searched(asked: DataFrame) -> DataFrame:
         """The best of each query in each annulus that it asks for."""

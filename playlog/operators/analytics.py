@@ -233,20 +233,13 @@ def cumulative_plays(listening: DataFrame):
     ``listening_id``, so equal times still get different numbers; ``x`` is
     ``played_at`` in whole epoch seconds.
     """
-    plays = (
-        listening.where(F.col("song_id").isNotNull())
-        .select("user_id", "song_id", "listening_id", "played_at")
-        .withColumn("_day", day_chunk("played_at"))
-    )
-    scanned = positions(
-        plays, ["user_id", "song_id"], ["played_at", "listening_id"], "_day", pos_col="y"
-    )
-    return scanned.select(
+    in_order = Window.partitionBy("user_id", "song_id").orderBy("played_at", "listening_id")
+    return listening.where(F.col("song_id").isNotNull()).select(
         "user_id",
         "song_id",
         "listening_id",
         epoch_seconds("played_at").alias("x"),
-        F.col("y").cast("bigint").alias("y"),
+        F.row_number().over(in_order).cast("bigint").alias("y"),
     )
 
 

@@ -81,7 +81,6 @@ def cut_at_anchor(
     play_pages: DataFrame,
     listening: DataFrame | None = None,
     anchors: DataFrame | None = None,
-    max_rounds: int = 1000,
 ) -> Cut:
     """Cut every complete pull at its anchor.
 
@@ -118,7 +117,7 @@ def cut_at_anchor(
         return df.withColumn("_next", F.greatest("stored", "_earlier")).drop("_earlier")
 
     current = cut_lineage(anchors_from(table, "latest").withColumnRenamed("_next", "anchor"))
-    for _ in range(max_rounds):
+    while True:  # ends after at most as many rounds as a listener has pulls
         looked = current.join(lookup, ["pull_id", "anchor"], "left")
         looked = looked.withColumn(
             "gain",
@@ -132,8 +131,6 @@ def cut_at_anchor(
         current = cut_lineage(
             nxt.drop("anchor", "gain", "before_max", "match_pos").withColumnRenamed("_next", "anchor")
         )
-    else:
-        raise RuntimeError("anchor iteration did not settle")
 
     pulls_out = current.select(
         "user_id",

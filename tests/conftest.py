@@ -1,27 +1,14 @@
-"""Shared fixtures: a local Spark session, table folders and a DuckDB oracle.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: a local Spark session and table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
+from helpers import data_root
 from pyspark.sql import SparkSession
 
-from playlog.sources.schemas import TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def scratch():
@@ -61,48 +48,3 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    return tuple((x is not None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False):
-    if not ordered:
-        got = sorted(got, key=_sort_key)
-        want = sorted(want, key=_sort_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_root
+from helpers import data_root
 
 from playlog.plans import ingest, lookups, reports
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of
+from helpers import rows_of
 
 import bruteforce as B
 from playlog.operators import playlists as PL
@@ -20,7 +20,7 @@ def _sorted(rows):
 def store(request, spark):
     import os
 
-    from conftest import data_root
+    from helpers import data_root
 
     return Store(spark, os.path.join(data_root(), request.param))
 
@@ -87,7 +87,7 @@ def test_unseen_rule_is_idempotent(store, spark):
 def test_run_sync_writes_what_the_queries_return(spark, tmp_path):
     import os
 
-    from conftest import data_root
+    from helpers import data_root
 
     from playlog.plans import sync
 

@@ -18,15 +18,15 @@ from playlog.sources.schemas import (
     SONGINPLAYLIST_TABLE,
 )
 
-T0 = dt.datetime(2020, 7, 7, tzinfo=dt.timezone.utc)
+T0 = dt.datetime(2021, 3, 4, tzinfo=dt.timezone.utc)
 
 
 def artist(name, id_=None):
     return {"id": id_, "name": name, "href": None, "uri": None, "external_urls": None}
 
 
-def track(id_, name="song", artists=("someone",), local=False, album_id="al1", popularity=74,
-          duration=314159, release="1999-03-10"):
+def track(id_, name="song", artists=("someone",), local=False, album_id="al1", popularity=37,
+          duration=201500, release="2004-09-21"):
     album = None if album_id is None else {
         "id": album_id, "name": f"album {album_id}", "href": f"https://api/albums/{album_id}",
         "uri": None, "external_urls": {"spotify": f"https://web/albums/{album_id}"},
@@ -38,7 +38,7 @@ def track(id_, name="song", artists=("someone",), local=False, album_id="al1", p
         "id": id_, "name": name, "href": None if id_ is None else f"https://api/tracks/{id_}",
         "uri": None, "external_urls": {"spotify": None if id_ is None else f"https://web/{id_}"},
         "duration_ms": duration, "explicit": False, "is_local": local, "popularity": popularity,
-        "preview_url": None, "track_number": 15, "disc_number": 1,
+        "preview_url": None, "track_number": 4, "disc_number": 1,
         "external_ids": {"isrc": None}, "album": album, "artists": arts,
     }
 
@@ -77,7 +77,7 @@ def playlist_page(user, pull, page_no, items, total, offset=0, error=None, fetch
     return (user, pull, page_no, offset, fetched or T0, body)
 
 
-def entry(track_, added_at="2020-01-16T08:05:00Z"):
+def entry(track_, added_at="2019-11-02T06:40:00Z"):
     return {"added_at": added_at, "is_local": False, "added_by": {"id": "u"}, "track": track_}
 
 
@@ -109,4 +109,4 @@ def songinplaylist(spark, rows):
 
 
 def at(h, m, s, ms=0):
-    return dt.datetime(2020, 7, 7, h, m, s, ms * 1000, tzinfo=dt.timezone.utc)
+    return dt.datetime(2021, 3, 4, h, m, s, ms * 1000, tzinfo=dt.timezone.utc)

@@ -27,7 +27,7 @@ def naive(ts):
 
 def test_local_track_key_digest(spark):
     t = b.track(None, "Jungle Boogie", ["Kool & The Gang"], local=True)
-    plays, _, items = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(t, "2020-07-07T10:00:00Z")])])
+    plays, _, items = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(t, "2021-03-04T10:00:00Z")])])
     key = N.identify_local_tracks(N.all_tracks(plays, items)).collect()
     assert [r.local_id for r in key] == [
         "local:c2ddcb93619fcea2b7463048d14fb33c09c46d1c7e7dd5b352e8e9bd604d27b8"
@@ -38,37 +38,37 @@ def test_local_key_ignores_duration(spark):
     t1 = b.track(None, "Demo", ["Me"], local=True, duration=1000, album_id=None)
     t2 = b.track(None, "Demo", ["Me"], local=True, duration=2000, album_id=None)
     plays, _, items = b.frames(spark, plays=[b.play_page("u1", 1, 0, [
-        b.play(t1, "2020-07-07T10:00:00Z"), b.play(t2, "2020-07-07T10:05:00Z")])])
+        b.play(t1, "2021-03-04T10:00:00Z"), b.play(t2, "2021-03-04T10:05:00Z")])])
     assert N.identify_local_tracks(N.all_tracks(plays, items)).count() == 1
 
 
 def test_instant_shapes(spark):
     df = spark.createDataFrame(
-        [("2020-07-08T20:30:31.881Z",), ("2020-07-08T20:30:31Z",), ("2020-07-08T20:30:31",),
-         ("2020-02-30T10:00:00Z",), ("yesterday",), (None,), ("2020-07-08 20:30:31",)],
+        [("2021-05-06T07:08:09.123Z",), ("2021-05-06T07:08:09Z",), ("2021-05-06T07:08:09",),
+         ("2020-02-30T10:00:00Z",), ("yesterday",), (None,), ("2021-05-06 07:08:09",)],
         "t string",
     )
     got = [r[0] for r in df.select(parse_instant("t")).collect()]
     assert [naive(x) if x else None for x in got] == [
-        dt.datetime(2020, 7, 8, 20, 30, 31, 881000), dt.datetime(2020, 7, 8, 20, 30, 31),
-        dt.datetime(2020, 7, 8, 20, 30, 31), None, None, None, None,
+        dt.datetime(2021, 5, 6, 7, 8, 9, 123000), dt.datetime(2021, 5, 6, 7, 8, 9),
+        dt.datetime(2021, 5, 6, 7, 8, 9), None, None, None, None,
     ]
 
 
 def test_cursor_pagination_complete_and_broken(spark):
     t = b.track("t1")
     good = [
-        b.play_page("u1", 1, 0, [b.play(t, "2020-07-07T10:00:00Z")], before="2"),
-        b.play_page("u1", 1, 1, [b.play(t, "2020-07-07T09:00:00Z")], before="1", request_cursor="2"),
-        b.play_page("u1", 1, 2, [b.play(t, "2020-07-07T08:00:00Z")], before=None, request_cursor="1"),
+        b.play_page("u1", 1, 0, [b.play(t, "2021-03-04T10:00:00Z")], before="2"),
+        b.play_page("u1", 1, 1, [b.play(t, "2021-03-04T09:00:00Z")], before="1", request_cursor="2"),
+        b.play_page("u1", 1, 2, [b.play(t, "2021-03-04T08:00:00Z")], before=None, request_cursor="1"),
     ]
     broken = [
-        b.play_page("u1", 2, 0, [b.play(t, "2020-07-07T10:00:00Z")], before="9"),
-        b.play_page("u1", 2, 1, [b.play(t, "2020-07-07T09:00:00Z")], before=None, request_cursor="8"),
+        b.play_page("u1", 2, 0, [b.play(t, "2021-03-04T10:00:00Z")], before="9"),
+        b.play_page("u1", 2, 1, [b.play(t, "2021-03-04T09:00:00Z")], before=None, request_cursor="8"),
     ]
     gap = [
-        b.play_page("u2", 3, 0, [b.play(t, "2020-07-07T10:00:00Z")], before="9"),
-        b.play_page("u2", 3, 2, [b.play(t, "2020-07-07T09:00:00Z")], before=None, request_cursor="9"),
+        b.play_page("u2", 3, 0, [b.play(t, "2021-03-04T10:00:00Z")], before="9"),
+        b.play_page("u2", 3, 2, [b.play(t, "2021-03-04T09:00:00Z")], before=None, request_cursor="9"),
     ]
     plays, _, _ = b.frames(spark, plays=good + broken + gap + [good[1]])
     got = {r.pull_id: (r.pages, r.items, r.complete) for r in cursor_pull_status(plays).collect()}
@@ -101,22 +101,22 @@ def _plays(spark, pull_items, stored):
 
 def test_first_pull_numbers_newest_first_and_reports_open_hole(spark):
     t1, t2 = b.track("t1"), b.track("t2")
-    plays, stored = _plays(spark, [(1, [b.play(t2, "2020-07-07T16:53:23Z"),
-                                        b.play(t1, "2020-07-07T16:48:45Z")])], [])
+    plays, stored = _plays(spark, [(1, [b.play(t2, "2021-03-04T18:21:07Z"),
+                                        b.play(t1, "2021-03-04T18:17:32Z")])], [])
     cut = Y.cut_at_anchor(plays, stored)
     numbered = {r.song_id: r.listening_id for r in Y.number_plays(cut.added, stored).collect()}
     assert numbered == {"t2": 1, "t1": 2}
     rep = Y.pull_report(cut).collect()[0]
     assert (rep.matched, rep.added, rep.hole, rep.hole_from) == (False, 2, True, None)
-    assert naive(rep.hole_to) == dt.datetime(2020, 7, 7, 16, 48, 45)
-    assert naive(rep.newest_played_at) == dt.datetime(2020, 7, 7, 16, 53, 23)
+    assert naive(rep.hole_to) == dt.datetime(2021, 3, 4, 18, 17, 32)
+    assert naive(rep.newest_played_at) == dt.datetime(2021, 3, 4, 18, 21, 7)
 
 
 def test_overlap_stops_at_anchor_and_unseen_keeps_older(spark):
     t0, t1, t2 = b.track("t0"), b.track("t1"), b.track("t2")
-    stored = [("u1", 1, "t1", b.at(16, 48, 45), "playlist", None, "pl1")]
-    feed = [b.play(t2, "2020-07-07T16:53:23Z"), b.play(t1, "2020-07-07T16:48:45Z"),
-            b.play(t0, "2020-07-07T16:45:57Z")]
+    stored = [("u1", 1, "t1", b.at(18, 17, 32), "playlist", None, "pl1")]
+    feed = [b.play(t2, "2021-03-04T18:21:07Z"), b.play(t1, "2021-03-04T18:17:32Z"),
+            b.play(t0, "2021-03-04T18:12:40Z")]
     plays, listening = _plays(spark, [(1, feed)], stored)
     cut = Y.cut_at_anchor(plays, listening)
     added = Y.number_plays(cut.added, listening).collect()
@@ -128,8 +128,8 @@ def test_overlap_stops_at_anchor_and_unseen_keeps_older(spark):
 
 def test_nothing_new(spark):
     t2 = b.track("t2")
-    stored = [("u1", 1, "t2", b.at(16, 53, 23), None, None, None)]
-    plays, listening = _plays(spark, [(1, [b.play(t2, "2020-07-07T16:53:23Z")])], stored)
+    stored = [("u1", 1, "t2", b.at(18, 21, 7), None, None, None)]
+    plays, listening = _plays(spark, [(1, [b.play(t2, "2021-03-04T18:21:07Z")])], stored)
     rep = Y.pull_report(Y.cut_at_anchor(plays, listening)).collect()[0]
     assert (rep.matched, rep.added, rep.hole) == (True, 0, False)
 
@@ -137,9 +137,9 @@ def test_nothing_new(spark):
 def test_later_pull_uses_anchor_added_by_earlier_pull(spark):
     t = [b.track(f"t{i}") for i in range(4)]
     pulls = [
-        (1, [b.play(t[1], "2020-07-07T10:01:00Z"), b.play(t[0], "2020-07-07T10:00:00Z")]),
-        (2, [b.play(t[3], "2020-07-07T10:03:00Z"), b.play(t[2], "2020-07-07T10:02:00Z"),
-             b.play(t[1], "2020-07-07T10:01:00Z"), b.play(t[0], "2020-07-07T10:00:00Z")]),
+        (1, [b.play(t[1], "2021-03-04T10:01:00Z"), b.play(t[0], "2021-03-04T10:00:00Z")]),
+        (2, [b.play(t[3], "2021-03-04T10:03:00Z"), b.play(t[2], "2021-03-04T10:02:00Z"),
+             b.play(t[1], "2021-03-04T10:01:00Z"), b.play(t[0], "2021-03-04T10:00:00Z")]),
     ]
     plays, listening = _plays(spark, pulls, [])
     cut = Y.cut_at_anchor(plays, listening)
@@ -148,8 +148,8 @@ def test_later_pull_uses_anchor_added_by_earlier_pull(spark):
 
 
 def test_two_listeners_number_independently(spark):
-    pages = [b.play_page("u1", 1, 0, [b.play(b.track("a"), "2020-07-07T10:00:00Z")]),
-             b.play_page("u2", 2, 0, [b.play(b.track("b"), "2020-07-07T10:00:00Z")])]
+    pages = [b.play_page("u1", 1, 0, [b.play(b.track("a"), "2021-03-04T10:00:00Z")]),
+             b.play_page("u2", 2, 0, [b.play(b.track("b"), "2021-03-04T10:00:00Z")])]
     plays, _, _ = b.frames(spark, plays=pages)
     listening = b.listening(spark, [("u2", 7, "x", b.at(9, 0, 0), None, None, None)])
     got = {r.user_id: r.listening_id for r in
@@ -157,7 +157,7 @@ def test_two_listeners_number_independently(spark):
     assert got == {"u1": 1, "u2": 8}
 
 
-def _playlist_case(spark, stored_ids, snapshot, name="Tarantino", listed=True, total=None):
+def _playlist_case(spark, stored_ids, snapshot, name="Rainy Walks", listed=True, total=None):
     pl = b.playlist("p1", name)
     lists = [b.playlist_page("u1", 5, 0, [pl] if listed else [], 1 if listed else 0)]
     entries = [b.entry(b.track(s, name=f"name {s}")) for s in snapshot]
@@ -168,13 +168,13 @@ def _playlist_case(spark, stored_ids, snapshot, name="Tarantino", listed=True, t
 
 
 def test_playlist_add_remove_rename(spark):
-    plist, ipages, stored = _playlist_case(spark, ["t1"], ["t1", "t2"], name="Tarantino Tunes")
+    plist, ipages, stored = _playlist_case(spark, ["t1"], ["t1", "t2"], name="Rainy Walks Again")
     d = PL.diff(plist, ipages, stored)
     changes = [(r.change, r.song_id, r.song_name, r.playlist_name)
                for r in PL.playlist_changes(d).collect()]
-    assert changes == [("added", "t2", "name t2", "Tarantino Tunes")]
+    assert changes == [("added", "t2", "name t2", "Rainy Walks Again")]
     added = PL.sync_membership(stored, d).where("song_id = 't2'").collect()[0]
-    assert naive(added.added_at) == dt.datetime(2020, 1, 16, 8, 5)
+    assert naive(added.added_at) == dt.datetime(2019, 11, 2, 6, 40)
 
     plist, ipages, stored = _playlist_case(spark, ["t1", "t2", "t2"], ["t1"])
     d = PL.diff(plist, ipages, stored)
@@ -212,8 +212,8 @@ def test_upsert_latest_version_and_null_owner(spark):
 def test_links_both_modes(spark):
     t1 = b.track("s1", artists=[b.artist("A", "a1")])
     t2 = b.track("s2", artists=[b.artist("A", "a1"), b.artist("B", "b1")])
-    pages = [b.play_page("u1", 1, 0, [b.play(t1, "2020-07-07T10:01:00Z"),
-                                      b.play(t2, "2020-07-07T10:00:00Z")])]
+    pages = [b.play_page("u1", 1, 0, [b.play(t1, "2021-03-04T10:01:00Z"),
+                                      b.play(t2, "2021-03-04T10:00:00Z")])]
     plays, plist, items = b.frames(spark, plays=pages)
     tracks = N.landed_tracks(plays, items, plist)
     none = b.songs(spark, [])
@@ -227,8 +227,8 @@ def test_links_both_modes(spark):
 def test_first_version_wins(spark):
     old = b.track("s1", popularity=10)
     new = b.track("s1", popularity=99)
-    pages = [b.play_page("u1", 1, 0, [b.play(old, "2020-07-07T10:01:00Z")]),
-             b.play_page("u1", 2, 0, [b.play(new, "2020-07-07T10:02:00Z")])]
+    pages = [b.play_page("u1", 1, 0, [b.play(old, "2021-03-04T10:01:00Z")]),
+             b.play_page("u1", 2, 0, [b.play(new, "2021-03-04T10:02:00Z")])]
     plays, plist, items = b.frames(spark, plays=pages)
     out = C.insert_new_songs(b.songs(spark, []), N.landed_tracks(plays, items, plist)).collect()
     assert [(r.spotify_id, r.popularity, r.is_new) for r in out] == [("s1", 10, True)]
@@ -236,11 +236,11 @@ def test_first_version_wins(spark):
 
 def test_context_uris(spark):
     t = b.track("t1")
-    feed = [b.play(t, "2020-07-07T10:00:00Z", "album", "spotify:album:AL"),
-            b.play(t, "2020-07-07T10:01:00Z", "playlist", "spotify:user:U:playlist:P"),
-            b.play(t, "2020-07-07T10:02:00Z", "playlist", "spotify:playlist"),
-            b.play(t, "2020-07-07T10:03:00Z", "artist", "spotify:artist:AR"),
-            b.play(t, "2020-07-07T10:04:00Z", None, None)]
+    feed = [b.play(t, "2021-03-04T10:00:00Z", "album", "spotify:album:AL"),
+            b.play(t, "2021-03-04T10:01:00Z", "playlist", "spotify:user:U:playlist:P"),
+            b.play(t, "2021-03-04T10:02:00Z", "playlist", "spotify:playlist"),
+            b.play(t, "2021-03-04T10:03:00Z", "artist", "spotify:artist:AR"),
+            b.play(t, "2021-03-04T10:04:00Z", None, None)]
     plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, feed)])
     got = [(r.context, r.album_id, r.playlist_id)
            for r in N.extract_listenings(plays).orderBy("item_pos").collect()]
@@ -250,8 +250,8 @@ def test_context_uris(spark):
 
 def test_rejects(spark):
     bad_local = b.track(None, local=False)
-    feed = [b.play(None, "2020-07-07T10:00:00Z"), b.play(bad_local, "2020-07-07T10:00:00Z"),
-            b.play(b.track("t1"), "not a time"), b.play(b.track("t2"), "2020-07-07T10:00:00Z")]
+    feed = [b.play(None, "2021-03-04T10:00:00Z"), b.play(bad_local, "2021-03-04T10:00:00Z"),
+            b.play(b.track("t1"), "not a time"), b.play(b.track("t2"), "2021-03-04T10:00:00Z")]
     plays, _, items = b.frames(spark, plays=[b.play_page("u1", 1, 0, feed)])
     got = [(r.item_pos, r.reason) for r in N.reject_bad_records(plays, items).orderBy("item_pos").collect()]
     assert got == [(0, "no_track"), (1, "no_id"), (2, "bad_time")]
@@ -285,13 +285,13 @@ def test_decades_and_context_albums(spark):
     song = b.songs(spark, [(f"s{i}", None, None, "n", None, 1, False, None, False, 1, None, 1,
                             f"al{i}", None, "x") for i in range(3)])
     album = spark.createDataFrame(
-        [(f"al{i}", None, None, None, "n", d, None, None) for i, d in enumerate(["1999", "1999-03", "1999-03-10"])],
+        [(f"al{i}", None, None, None, "n", d, None, None) for i, d in enumerate(["1987", "1987-06", "1987-06-15"])],
         "spotify_id string, api_url string, web_url string, cover_url string, name string, release_date string, release_date_precision string, type string",
     )
     playlist = spark.createDataFrame([("p1", None, None, None, "TOP SONGS", None, None)],
                                      "spotify_id string, api_url string, web_url string, cover_url string, name string, is_public boolean, owner_name string")
     sip = b.songinplaylist(spark, [(f"s{i}", "p1", None) for i in range(3)])
-    assert [tuple(r) for r in A.playlist_decades(song, sip, playlist, album).collect()] == [("1990", 3)]
+    assert [tuple(r) for r in A.playlist_decades(song, sip, playlist, album).collect()] == [("1980", 3)]
     listening = _listen(spark, [("u1", "s0", 0, "album", "al0"), ("u1", "s1", 1, "playlist", None)])
     assert [(r.album_id, r.play_count) for r in A.top_albums(listening, album).collect()] == [("al0", 1)]
 
@@ -305,10 +305,10 @@ def test_top_limit_ties_keep_lower_key(spark):
 
 
 def test_history_epoch_truncates(spark):
-    listening = b.listening(spark, [("u1", 1, "s", dt.datetime(2020, 7, 8, 20, 30, 31, 881000, tzinfo=UTC),
+    listening = b.listening(spark, [("u1", 1, "s", dt.datetime(2021, 5, 6, 7, 8, 9, 123000, tzinfo=UTC),
                                      None, None, None)])
     r = L.song_history(listening).collect()[0]
-    assert (r.listening_id, r.played_at, r.context) == (1, 1594240231, None)
+    assert (r.listening_id, r.played_at, r.context) == (1, 1620284889, None)
 
 
 def _songs_for_search(spark, rows):
@@ -324,14 +324,14 @@ def test_search_matches_word_starts(spark):
 
 
 def test_search_scores_fall_in_order(spark):
-    texts = ["you need to calm down taylor swift", "you need to calm down taylor",
-             "you need to calm down", "calm taylor swift", "you need", "calm down", "shakira"]
+    texts = ["lamps over the north pier mara lindt", "lamps over the north pier mara",
+             "lamps over the north pier", "north mara lindt", "lamps over", "north pier", "violins"]
     q = spark.createDataFrame(list(enumerate(texts)), SEARCH_QUERIES_TABLE)
     words = q.select(
         "query_id",
         F.split("query", " ").alias("words"),
-        F.lit("You Need To Calm Down").alias("name"),
-        F.lit("Taylor Swift").alias("artists_names"),
+        F.lit("Lamps Over The North Pier").alias("name"),
+        F.lit("Mara Lindt").alias("artists_names"),
     )
     scored = words.select(
         "query_id", S.score(F.col("words"), F.col("name"), F.col("artists_names")).alias("score")
@@ -380,7 +380,7 @@ def test_append_rows_to_a_table_folder(spark, tmp_path):
     out = str(tmp_path)
     stored = b.listening(spark, [("u1", 1, "t1", b.at(9, 0, 0), None, None, None)])
     append_table(stored, out, "listening")
-    feed = [b.play(b.track("t1"), "2020-07-07T09:00:00Z"), b.play(b.track("t2"), "2020-07-07T10:00:00Z")]
+    feed = [b.play(b.track("t1"), "2021-03-04T09:00:00Z"), b.play(b.track("t2"), "2021-03-04T10:00:00Z")]
     plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, feed)])
     append_table(N2.accepted_plays(plays), out, "listening")
     got = read_table(spark, out, "listening").collect()
@@ -397,7 +397,7 @@ def test_transform_tracks_with_a_python_function(spark):
     upper.__annotations__ = {"names": pd.Series, "return": pd.Series}
     shout = pandas_udf(upper, "string")
 
-    plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(b.track("t1", "quiet"), "2020-07-07T09:00:00Z")])])
+    plays, _, _ = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(b.track("t1", "quiet"), "2021-03-04T09:00:00Z")])])
     from playlog.sources.pages import play_items
 
     out = N.transform_tracks(play_items(plays), lambda t: t.withField("name", shout(t["name"])))
@@ -407,8 +407,8 @@ def test_transform_tracks_with_a_python_function(spark):
 def test_duplicate_pages_keep_one_chosen_copy(spark):
     from playlog.sources.pages import PLAY_PAGE_KEY, dedupe_pages
 
-    full = [b.play(b.track("t1"), "2020-07-07T10:00:00Z"), b.play(b.track("t2"), "2020-07-07T09:00:00Z")]
-    holed = [b.play(None, "2020-07-07T10:00:00Z"), b.play(b.track("t2"), "2020-07-07T09:00:00Z")]
+    full = [b.play(b.track("t1"), "2021-03-04T10:00:00Z"), b.play(b.track("t2"), "2021-03-04T09:00:00Z")]
+    holed = [b.play(None, "2021-03-04T10:00:00Z"), b.play(b.track("t2"), "2021-03-04T09:00:00Z")]
     later = b.T0 + dt.timedelta(minutes=5)
     pages = [
         b.play_page("u1", 1, 0, holed), b.play_page("u1", 1, 0, full),

@@ -19,16 +19,17 @@ repeated rows, null ids and columns of any name pass through unchanged.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.word_cache import PieceEncoder, load_tokenizer, tokenizer_file
+from playlog.llm.pieces import CUT, LATIN, PieceEncoder, load_tokenizer, tokenizer_file
 from playlog.sources.tables import table_path
 
 #: Characters of a leaf in the tree; shorter pieces are encoded at once.
@@ -38,16 +39,20 @@ WINDOW = 32
 #: Tokens at each end of a window that must be those already there.
 AGREE = 6
 
-_BORDER = re.compile(r"(?<=\S)(?= \S)")
-_WIDE_SPACE = re.compile(r"\s\s")
+_VISIBLE = r"[^\s\pZ\x0b\x1c-\x1f\x{85}]"
 
 
-def independent_pieces(text: str) -> list[str]:
-    """Cut ``text`` where the pre-tokenizer starts a new piece in any context."""
-    if _WIDE_SPACE.search(text):
-        return _BORDER.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+def cut_pieces(texts: pa.Array) -> pa.Array:
+    """Cut texts where the pre-tokenizer starts a new piece in any context.
+
+    That is before a single space between visible characters, between a letter and the
+    punctuation or line end after it, and after a single line end.
+    """
+    wide = pc.match_substring_regex(texts, r"[\s\pZ\x0b\x1c-\x1f\x{85}]{2}")
+    some = pc.replace_substring_regex(pc.if_else(wide, texts, ""), f"({_VISIBLE}) ({_VISIBLE})", rf"\1{CUT} \2")
+    texts = pc.if_else(wide, some, pc.replace_substring(texts, " ", f"{CUT} "))
+    texts = pc.replace_substring_regex(texts, f"([{LATIN}])([.,!?;:\n])", rf"\1{CUT}\2")
+    return pc.replace_substring_regex(texts, f"({_VISIBLE}\n)({_VISIBLE})", rf"\1{CUT}\2")
 
 
 class Encoded:
@@ -128,13 +133,14 @@ class TextCodec:
 
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
         self.tokenizer = load_tokenizer(path)
-        self.pieces = PieceEncoder(path, TreeEncoder(path, leaf_chars).encode)
+        self.pieces = PieceEncoder(path, cut_pieces, TreeEncoder(path, leaf_chars).encode)
         alphabet = byte_alphabet()
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = [bytes(alphabet[c] for c in t) for t in tokens]
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.pieces.ids(independent_pieces(text)), self.pieces.dtype)
+    def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return self.pieces.encode(pa.array(texts, pa.large_string(), from_pandas=True))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
@@ -153,7 +159,7 @@ def encode(text: Column, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda t: codec(path).encode(t or "").astype("int32"))
+            yield pd.Series([i.astype("int32") for i in codec(path).encode(batch)], dtype=object)
 
     return ids(text)
 
@@ -177,8 +183,7 @@ def round_trip(text: Column, path: str) -> Column:
     """
     decimals = [str(i).encode() for i in range(load_tokenizer(path).get_vocab_size())]
 
-    def digest(text: str | None) -> tuple[int, str, str]:
-        ids = codec(path).encode(text or "").tolist()
+    def digest(ids: list[int]) -> tuple[int, str, str]:
         joined = b",".join(map(decimals.__getitem__, ids))
         decoded = codec(path).decode(ids).encode()
         return len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(decoded).hexdigest()
@@ -187,7 +192,7 @@ def round_trip(text: Column, path: str) -> Column:
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             yield pd.DataFrame(
-                [digest(t) for t in batch], columns=["n_tokens", "ids_sha256", "decoded_sha256"]
+                [digest(ids.tolist()) for ids in codec(path).encode(batch)], columns=["n_tokens", "ids_sha256", "decoded_sha256"]
             )
 
     return digests(text)

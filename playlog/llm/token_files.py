@@ -26,11 +26,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlog.llm.pieces import CUT, LATIN, PieceEncoder, tokenizer_file
 from playlog.llm.sharding import range_of, sampled_splitters
-from playlog.llm.word_cache import PieceEncoder, tokenizer_file
 from playlog.sources.checkpoints import scratch_folder
 from playlog.sources.tables import table_path
 
@@ -99,26 +100,28 @@ class EliasFano:
         return (ones - np.arange(self.length) << self.low_width) + low @ (1 << np.arange(self.low_width))
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def _cut_words(texts: pa.Array) -> pa.Array:
+    """Cut at white space, which the vocabulary drops, and before punctuation.
+
+    Letters are turned to lower case, as the vocabulary does, but for texts that might
+    spell a special token then.
+    """
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    texts = pc.replace_substring(pc.replace_substring(texts, " ", CUT), "\n", CUT)
+    return pc.replace_substring_regex(texts, f"([{LATIN}])([.,!?;:])", rf"\1{CUT}\2")
 
 
-def _words(text: str) -> list[str]:
-    """The words of ``text``, in lower case where that surely is what the vocabulary does."""
-    try:
-        if "<|" not in text and text.encode("latin-1"):
-            text = text.lower()
-    except UnicodeEncodeError:
-        pass
-    return text.replace("\n", " ").split(" ")
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(path, _cut_words)
 
 
-def encode_words(text: str | None, path: str, end_id: int) -> np.ndarray:
-    """Ids of a text under a vocabulary that drops white space, with the end id."""
+def encode_texts(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+    """Ids of each text under a vocabulary that drops white space, with the end id."""
     encoder = _encoder(path)
-    ids = np.frombuffer(encoder.ids(_words(text or "")), encoder.dtype)
-    return np.append(ids, encoder.dtype.type(end_id))
+    end = encoder.dtype.type(end_id)
+    for ids in encoder.encode(texts):
+        yield np.append(ids, end)
 
 
 def _segment(at: int, number: int, doc_ids: list[int | None], docs: list[np.ndarray]) -> pa.RecordBatch:
@@ -148,7 +151,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [encode_words(t.as_py(), tokenizer, end_id) for t in batch["text"]]
+            ids = list(encode_texts(batch["text"], tokenizer, end_id))
             width = pa.array([i.itemsize for i in ids], pa.int32())
             data = pa.array([i.tobytes() for i in ids], pa.binary())
             names = ["range", "key", "doc_id", "id_bytes", "ids"]

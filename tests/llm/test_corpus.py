@@ -14,6 +14,8 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ from playlog.llm import (
     exact_dedup,
     near_duplicates,
     packing,
+    pieces,
     quality,
     revisits,
     secret_scan,
     sharding,
     token_files,
     vector_search,
-    word_cache,
 )
 
 DOCS = "doc_id bigint, text string, source string, row string, `key` int"
@@ -155,21 +157,31 @@ def odd_texts():
     return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 300))) for _ in range(400)]
 
 
-def test_tree_encoding_equals_the_library(odd_texts):
-    path = word_cache.tokenizer_file("byte_bpe_50k.json")
-    codec, library = bpe.TextCodec(path, leaf_chars=64), word_cache.load_tokenizer(path)
-    for text in odd_texts:
-        for one in (text, text.replace(" ", ""), "ab" * len(text)):
-            want = library.encode(one, add_special_tokens=False).ids
-            assert codec.encode(one).tolist() == want == bpe.TreeEncoder(path, 64).encode(one).tolist()
-            assert codec.decode(want) == library.decode(want, skip_special_tokens=False)
+def test_encoding_equals_the_library(odd_texts):
+    path = pieces.tokenizer_file("byte_bpe_50k.json")
+    codec, library = bpe.TextCodec(path, leaf_chars=64), pieces.load_tokenizer(path)
+    # Made-up texts with white space and separators of all kinds.
+    spaced = ["a\x1eb c", "a b c d.\nE f\x0b g", "x\x85 y \x85z   k", "\u3000 \u3000b", "a.\n b.\n\nc", " ", "\tab a\rb "]
+    texts = [*spaced, *(t for text in odd_texts for t in (text, text.replace(" ", ""), "ab" * len(text)))]
+    for text, ids in zip(texts, codec.encode(pd.Series(texts)), strict=True):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == want == bpe.TreeEncoder(path, 64).encode(text).tolist()
+        assert codec.decode(want) == library.decode(want, skip_special_tokens=False)
+
+
+def test_word_ids_equal_the_library(odd_texts):
+    path = pieces.tokenizer_file("word_bpe_49k.json")
+    texts = [*odd_texts, None, "", "A.B,c!! <|ENDOFTEXT|>", "\u00c9\u0301a \u0130I", "a\x1eB\tc"]  # made up
+    for text, ids in zip(texts, token_files.encode_texts(pa.array(texts), path, 2), strict=True):
+        want = pieces.load_tokenizer(path).encode(text or "", add_special_tokens=False).ids
+        assert ids.tolist() == [*want, 2]
 
 
 def test_token_files_round_trip(spark, docs, texts, scratch):
-    tokenizer = word_cache.tokenizer_file("word_bpe_49k.json")
+    tokenizer = pieces.tokenizer_file("word_bpe_49k.json")
     path = os.path.join(scratch, "token-files")
     token_files.write_token_files(docs, path, tokenizer, 2)
-    library, start = word_cache.load_tokenizer(tokenizer), 0
+    library, start = pieces.load_tokenizer(tokenizer), 0
     got = {r.doc_id: r for r in token_files.read_token_files(spark, path).collect()}
     for i in sorted(texts):
         ids = [*library.encode(texts[i] or "", add_special_tokens=False).ids, 2]

@@ -41,15 +41,16 @@ def lookup_songs(song: DataFrame, ids: DataFrame, id_col: str = "song_id") -> Da
     return song.join(wanted, song["spotify_id"] == wanted["_id"], "left_semi")
 
 
-def song_history(listening: DataFrame) -> DataFrame:
+def song_history(listening: DataFrame, song_id: str | None = None) -> DataFrame:
     """Every play with a song id, oldest first per song, times as epoch seconds.
 
+    With ``song_id``, only that song's plays; the filter reaches the table's files.
     Sorting uses the full-precision ``played_at``; the output truncates it
     to whole seconds. The global sort range-partitions on the whole sort
     key, so a hot song spreads over several tasks.
     """
     return (
-        listening.where(F.col("song_id").isNotNull())
+        listening.where(F.col("song_id").isNotNull() if song_id is None else F.col("song_id") == song_id)
         .orderBy("song_id", "played_at", "listening_id", "user_id")
         .select(
             "user_id",
@@ -73,11 +74,19 @@ def adhoc_sql(
 
     Each table is registered as a temporary view under its name; named
     parameters (``:name``) are bound from ``args`` by Spark, never by
-    string formatting.
+    string formatting. The caller's own temporary views of those names are put back.
     """
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args or {}))
+    try:
+        return spark.sql(text, args=dict(args or {}))
+    finally:
+        for name in tables:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 SELECT_MATCHING_SQL = """

@@ -86,7 +86,6 @@ def snapshot_entries(item_pages: DataFrame, snaps: DataFrame) -> DataFrame:
         song_key("track").alias("song_id"),
         parse_instant("added_at_text").alias("added_at"),
         F.col("track.name").alias("song_name"),
-        "track",
     ).where(F.col("song_id").isNotNull())
 
 
@@ -159,6 +158,12 @@ def diff(
     return Diff(snapshots=snaps, entries=entries, additions=additions, removals=removals)
 
 
+def added_tracks(item_pages: DataFrame, d: Diff) -> DataFrame:
+    """The added entries with their ``track``, read from the pages again."""
+    place = ["pull_id", "playlist_id", "page_no", "item_pos"]
+    return entry_items(item_pages).join(d.additions.select(*place), place, "left_semi")
+
+
 def snapshot_ids(d: Diff) -> DataFrame:
     """``playlist_id, pull_id, song_id``: the id set each applied snapshot leaves."""
     return d.entries.select("playlist_id", "pull_id", "song_id").distinct()

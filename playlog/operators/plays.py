@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.sequence import positions, running_max
 from playlog.operators.normalize import accepted_plays
-from playlog.sources.checkpoints import cut_lineage
+from playlog.sources.checkpoints import cut_lineage, stored_once
 from playlog.sources.status import cursor_pull_status
 
 PLAY_COLUMNS = [
@@ -64,8 +64,8 @@ class Cut:
     """Result of cutting complete pulls at their anchors.
 
     ``pulls``: one row per complete pull with ``anchor``, ``matched`` and
-    ``match_pos``; ``added``: the rows the pulls add (with their ``track``);
-    ``items``: every accepted item of complete pulls.
+    ``match_pos``; ``added``: the rows the pulls add; ``items``: every accepted
+    item of complete pulls. None of them carries tracks: see :func:`added_tracks`.
     """
 
     pulls: DataFrame
@@ -77,19 +77,36 @@ def _pos():
     return F.struct(F.col("page_no"), F.col("item_pos"))
 
 
-def cut_at_anchor(
-    play_pages: DataFrame,
-    listening: DataFrame | None = None,
-    anchors: DataFrame | None = None,
-) -> Cut:
-    """Cut every complete pull at its anchor.
+def stored_anchors(listening: DataFrame) -> DataFrame:
+    """``user_id, stored``: the latest stored play of each listener with any."""
+    return listening.groupBy("user_id").agg(F.max("played_at").alias("stored"))
 
-    The starting anchor per listener is the latest stored play of
-    ``listening``, or ``anchors`` (``user_id, stored``) when a caller keeps
-    anchors itself, as the hole stream does.
-    """
+
+def cut_at_anchor(play_pages: DataFrame, listening: DataFrame) -> Cut:
+    """Cut every complete pull at its anchor, starting from the stored plays."""
     pulls = cut_lineage(complete_play_pulls(play_pages))
-    items = cut_lineage(accepted_plays(play_pages, pulls, keep_track=True))
+    return cut_pulls(pulls, accepted_plays(play_pages, pulls), stored_anchors(listening))
+
+
+def _before_match(items: DataFrame, pulls: DataFrame) -> DataFrame:
+    return (
+        items.join(pulls.select("pull_id", "match_pos"), "pull_id")
+        .where(F.col("match_pos").isNull() | (_pos() < F.col("match_pos")))
+        .select(*items.columns)
+    )
+
+
+def added_tracks(play_pages: DataFrame, cut: Cut) -> DataFrame:
+    """The rows the pulls add with their ``track``, read from the pages again."""
+    return _before_match(accepted_plays(play_pages, keep_track=True), cut.pulls)
+
+
+def cut_pulls(pulls: DataFrame, items: DataFrame, stored: DataFrame) -> Cut:
+    """Cut ``pulls`` (``user_id, pull_id``) with these ``items`` at their anchors.
+
+    ``stored`` (``user_id, stored``) has the anchor each listener starts from.
+    """
+    items = cut_lineage(items)
     timed = items.select("pull_id", "page_no", "item_pos", "played_at")
 
     before = Window.partitionBy("pull_id").orderBy("page_no", "item_pos").rowsBetween(
@@ -102,10 +119,6 @@ def cut_at_anchor(
         .withColumnRenamed("played_at", "anchor")
     )
     latest = timed.groupBy("pull_id").agg(F.max("played_at").alias("latest"))
-    if anchors is None:
-        stored = listening.groupBy("user_id").agg(F.max("played_at").alias("stored"))
-    else:
-        stored = anchors.select("user_id", "stored")
     table = (
         pulls.join(latest, "pull_id", "left")
         .join(stored, "user_id", "left")
@@ -132,19 +145,16 @@ def cut_at_anchor(
             nxt.drop("anchor", "gain", "before_max", "match_pos").withColumnRenamed("_next", "anchor")
         )
 
-    pulls_out = current.select(
-        "user_id",
-        "pull_id",
-        "anchor",
-        F.col("match_pos").isNotNull().alias("matched"),
-        "match_pos",
-    )
-    added = (
-        items.join(pulls_out.select("pull_id", "match_pos"), "pull_id")
-        .where(F.col("match_pos").isNull() | (_pos() < F.col("match_pos")))
-        .select(*PLAY_COLUMNS, "track")
+    pulls_out = stored_once(
+        current.select(
+            "user_id",
+            "pull_id",
+            "anchor",
+            F.col("match_pos").isNotNull().alias("matched"),
+            "match_pos",
+        )
     )
-    return Cut(pulls=pulls_out, added=added, items=items)
+    return Cut(pulls=pulls_out, added=_before_match(items, pulls_out), items=items)
 
 
 def new_plays(play_pages: DataFrame, listening: DataFrame) -> DataFrame:

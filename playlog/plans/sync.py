@@ -17,9 +17,9 @@ from playlog.operators import normalize as N
 from playlog.operators import playlists as PL
 from playlog.operators import plays as Y
 from playlog.sources import pages as P
-from playlog.sources.checkpoints import cut_lineage
+from playlog.sources.checkpoints import cut_lineage, scratch_folder
 from playlog.sources.status import offset_pull_status
-from playlog.sources.tables import Store, write_table
+from playlog.sources.tables import Store, append_table, read_table, write_table
 
 
 # Playlists
@@ -98,11 +98,19 @@ def pull_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Y.pull_report(Y.cut_at_anchor(s.play_pages, s.listening))
 
 
-def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored plays plus every accepted play of complete pulls, no dedup."""
+def append_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append every accepted play of complete pulls to the play table, no dedup.
+
+    The rows become new part files of the ``listening`` folder in ``out_dir``, and
+    the result is that table. Without ``out_dir`` they go to a new folder under
+    the checkpoint root, and the result is the stored rows plus those.
+    """
     s = Store(spark, tables_dir)
     rows = N.accepted_plays(s.play_pages, Y.complete_play_pulls(s.play_pages))
-    return Y.append_plays(s.listening, rows)
+    folder = out_dir or scratch_folder(spark, "append-rows")
+    append_table(rows, folder, "listening")
+    table = read_table(spark, folder, "listening")
+    return table if out_dir else s.listening.unionByName(table)
 
 
 def sync_listenings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,17 +161,21 @@ def insert_new_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str, links: str = "all") -> DataFrame:
-    """Row and new-row counts of the catalogue after ingesting complete pulls."""
+    """Every row of the catalogue tables after ingesting complete pulls."""
     s = Store(spark, tables_dir)
     cat = C.ingest_catalog(complete_tracks(s), s.song, s.album, s.artist, s.songbyartist, links)
-    return C.catalog_summary(cat)
+    return C.catalog_rows(cat)
 
 
 def changed_tracks(s: Store, diff: PL.Diff, cut: Y.Cut) -> DataFrame:
     """Tracks of added playlist entries and added plays, in feed order."""
     return cut_lineage(
         N.landed_tracks(
-            s.play_pages, s.item_pages, s.playlist_pages, plays=cut.added, entries=diff.additions
+            s.play_pages,
+            s.item_pages,
+            s.playlist_pages,
+            plays=Y.added_tracks(s.play_pages, cut),
+            entries=PL.added_tracks(s.item_pages, diff),
         )
     )
 
@@ -183,35 +195,40 @@ def run_sync(
     out_dir: str,
     what: str = "all",
     links: str = "all",
+    pages_dir: str | None = None,
 ) -> dict[str, str]:
     """Sync ``what`` ('playlists', 'listenings' or 'all') and write every table.
 
     Playlists are synced before plays within a pull, so when both carry a
     new song the playlist entry's version is stored. Dimensions are written
-    before facts. Returns the written paths by table name.
+    before facts. Stored tables that ``what`` leaves alone are carried over, so
+    ``out_dir`` can be the next run's ``tables_dir``, with ``pages_dir`` naming the
+    folder of the landed pages. Returns the written paths by table name.
     """
     if what not in ("playlists", "listenings", "all"):
         raise ValueError(f"what must be 'playlists', 'listenings' or 'all', not {what!r}")
-    s = Store(spark, tables_dir)
-    outputs: dict[str, DataFrame] = {}
-    plays = P.play_items(s.play_pages).limit(0)
-    entries = P.entry_items(s.item_pages).limit(0)
+    s, landed = Store(spark, tables_dir), Store(spark, pages_dir or tables_dir)
+    outputs = {name: getattr(s, name) for name in ("playlist", "songinplaylist", "listening")}
+    plays = P.play_items(landed.play_pages).limit(0)
+    entries = P.entry_items(landed.item_pages).limit(0)
     if what in ("playlists", "all"):
-        diff = _diff(s)
-        entries = diff.additions
-        outputs["playlist"] = PL.upsert_playlists(s.playlist, s.playlist_pages)
+        diff = PL.diff(landed.playlist_pages, landed.item_pages, s.songinplaylist)
+        entries = PL.added_tracks(landed.item_pages, diff)
+        outputs["playlist"] = PL.upsert_playlists(s.playlist, landed.playlist_pages)
         outputs["songinplaylist"] = PL.sync_membership(s.songinplaylist, diff)
         outputs["playlist_changes"] = PL.playlist_changes(diff)
     if what in ("listenings", "all"):
-        listening, cut = Y.sync_listenings(s.play_pages, s.listening)
-        plays = cut.added
+        listening, cut = Y.sync_listenings(landed.play_pages, s.listening)
+        plays = Y.added_tracks(landed.play_pages, cut)
         outputs["listening"] = listening
         outputs["pull_report"] = Y.pull_report(cut)
     tracks = cut_lineage(
-        N.landed_tracks(s.play_pages, s.item_pages, s.playlist_pages, plays=plays, entries=entries)
+        N.landed_tracks(
+            landed.play_pages, landed.item_pages, landed.playlist_pages, plays=plays, entries=entries
+        )
     )
     cat = C.ingest_catalog(tracks, s.song, s.album, s.artist, s.songbyartist, links)
-    outputs["rejected"] = N.reject_bad_records(s.play_pages, s.item_pages)
+    outputs["rejected"] = N.reject_bad_records(landed.play_pages, landed.item_pages)
 
     order = ["song", "album", "artist", "songbyartist", "playlist", "songinplaylist",
              "listening", "playlist_changes", "pull_report", "rejected"]

@@ -41,6 +41,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stored_once(df):
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Unlike a checkpoint, the files tell Spark how large the rows are, so a
+    join with them is a broadcast only when they are small.
+    """
+    path = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 

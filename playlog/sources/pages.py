@@ -2,10 +2,11 @@
 
 A fetcher lands one row per fetched page. Pages can land twice (sometimes
 with different content), so each page key keeps exactly one copy: the
-latest ``fetched_at``, then the copy with more usable items (items with a
+earliest ``fetched_at``, then the copy with more usable items (items with a
 track), then the lower hash of the body, which makes the choice
 deterministic whatever the file or partition order. Exact copies are
-interchangeable, so any one of them is kept. Error pages and
+interchangeable, so any one of them is kept. The earliest copy is also the
+one a stream has already processed when another lands. Error pages and
 pages with NULL ``items`` contribute no items.
 
 Positions are carried from the scan (``page_no``, ``item_pos``, the list
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import parse_instant
+from playlog.sources.checkpoints import stored_once
 
 PLAY_PAGE_KEY = ("pull_id", "page_no")
 PLAYLIST_PAGE_KEY = ("pull_id", "page_no")
@@ -37,14 +39,13 @@ def _usable_items(pages: DataFrame) -> F.Column:
 
 
 def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
-    """Keep one copy per page key: latest fetch, most usable items, lower hash.
+    """Keep one copy per page key: earliest fetch, most usable items, lower hash.
 
     Duplicates are rare, so the page keys that occur more than once are
     found first from the key columns alone (a narrow scan and a small
-    aggregate). Pages with a unique key pass straight through; only pages
-    whose key repeats are ranked, so page bodies are never shuffled just to
-    drop the few extra copies. The repeated-key table joins the pages by
-    broadcast when Spark measures it small, else by a shuffle join.
+    aggregate) and written once, so that Spark knows how few they are and
+    joins them without moving the pages. Pages with a unique key pass
+    straight through; only pages whose key repeats are ranked.
 
     With ``columns`` (names or Columns), only the keys and those columns
     are kept. Such narrow rows are cheap to move, so then every copy is
@@ -56,7 +57,7 @@ def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
         if columns
         else [F.col(c) for c in pages.columns if c not in keys]
     )
-    order = [F.desc("_fetched"), F.desc("_usable"), F.asc("_hash")]
+    order = [F.asc("_fetched"), F.desc("_usable"), F.asc("_hash")]
     if columns:
         ranked = pages.select(
             *keep,
@@ -70,7 +71,7 @@ def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
             .where("_copy = 1")
             .drop("_copy", "_fetched", "_usable", "_hash")
         )
-    repeated = (
+    repeated = stored_once(
         pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
     )
     flagged = pages.join(repeated, keys, "left")

@@ -23,7 +23,7 @@ from playlog.sources.pages import playlist_listing
 from playlog.operators.merge import upsert
 from playlog.sources.schemas import ITEM_PAGES, PLAYLIST_PAGES
 from playlog.sources.status import listing_status
-from playlog.streaming.common import page_stream, read_batch, read_batches, write_batch
+from playlog.streaming.common import EVERY, page_stream, read_batch, read_batches, write_batch
 
 ENVELOPE = (
     "feed string, user_id string, pull_id bigint, playlist_id string, page_no int, "
@@ -156,8 +156,8 @@ def start(
 
 def membership(spark: SparkSession, songinplaylist: DataFrame, state_dir: str) -> DataFrame:
     """The songinplaylist table the stream has produced so far."""
-    adds = read_batches(spark, state_dir, "additions", _schema(spark, ADDITIONS), 2**62)
-    rems = read_batches(spark, state_dir, "removals", _schema(spark, REMOVALS), 2**62)
+    adds = read_batches(spark, state_dir, "additions", _schema(spark, ADDITIONS), EVERY)
+    rems = read_batches(spark, state_dir, "removals", _schema(spark, REMOVALS), EVERY)
     return PL.sync_membership_from(songinplaylist, adds, rems)
 
 
@@ -167,11 +167,11 @@ def change_feed(spark: SparkSession, state_dir: str) -> DataFrame:
         "pull_id bigint, playlist_id string, playlist_name string, change string, "
         "entry_pos int, song_id string, song_name string"
     )
-    return read_batches(spark, state_dir, "changes", _schema(spark, ddl), 2**62)
+    return read_batches(spark, state_dir, "changes", _schema(spark, ddl), EVERY)
 
 
 def playlists(spark: SparkSession, playlist: DataFrame, state_dir: str) -> DataFrame:
     """The playlist table with every complete listing the stream has seen, latest wins."""
-    versions = read_batches(spark, state_dir, "versions", _schema(spark, VERSIONS), 2**62)
+    versions = read_batches(spark, state_dir, "versions", _schema(spark, VERSIONS), EVERY)
     ordered = versions.withColumn("_order", F.struct("pull_id", "list_pos")).drop("pull_id", "list_pos")
     return upsert(playlist, ordered, "spotify_id", "_order")

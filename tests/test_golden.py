@@ -419,6 +419,6 @@ def test_duplicate_pages_keep_one_chosen_copy(spark):
     plays, _, _ = b.frames(spark, plays=pages)
     kept = {r.pull_id: sum(i.track is not None for i in r.body["items"])
             for r in dedupe_pages(plays, PLAY_PAGE_KEY).collect()}
-    assert kept == {1: 2, 2: 2, 3: 1, 4: 2}
+    assert kept == {1: 2, 2: 2, 3: 2, 4: 2}
     narrow = dedupe_pages(plays, PLAY_PAGE_KEY, F.size("body.items").alias("n")).collect()
     assert sorted(r.pull_id for r in narrow) == [1, 2, 3, 4]

@@ -304,6 +304,62 @@ def top_songs_by_month(listening: DataFrame, song: DataFrame, n: int = 10) -> Da
     return top_k(joined, [F.desc("play_count"), F.asc("song_id")], n, ["user_id", "month"])
 
 
+def year_in_review(listening: DataFrame, song: DataFrame, album: DataFrame) -> DataFrame:
+    """Each listener's UTC calendar years: plays, minutes, songs, artists and favourites.
+
+    ``plays`` counts every play. Minutes, songs, artists and the top song and artist
+    come from plays of stored songs; a joint credit is an artist of its own. The top
+    album is the stored album most played as such. Ties go to the lowest id or credit.
+    Without such plays the counts are 0 and the favourites NULL. Plays are counted per
+    song and album before they meet those tables.
+    """
+    year = ["user_id", "year"]
+    plays = (
+        listening.groupBy(
+            "user_id",
+            F.year("played_at").alias("year"),
+            "song_id",
+            F.when(F.col("context") == "album", F.col("album_id")).alias("album_id"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def favourite(value: str, key: str) -> F.Column:
+        return F.min_by(value, F.struct(-F.col("n"), F.col(key)))
+
+    songs = (
+        plays.groupBy(*year, "song_id").agg(F.sum("n").alias("n"))
+        .join(song.select(F.col("spotify_id").alias("song_id"), "name", "duration", "artists_names"), "song_id")
+    )
+    artists = songs.groupBy(*year, "artists_names").agg(F.sum("n").alias("n"))
+    albums = (
+        plays.groupBy(*year, "album_id").agg(F.sum("n").alias("n"))
+        .join(album.select(F.col("spotify_id").alias("album_id"), "name"), "album_id")
+    )
+    parts = [
+        plays.groupBy(*year).agg(F.sum("n").alias("plays")),
+        songs.groupBy(*year).agg(
+            (F.sum(F.coalesce("duration", F.lit(0)) * F.col("n")) / 60000).alias("minutes"),
+            F.count("song_id").alias("songs"),
+            favourite("song_id", "song_id").alias("top_song_id"),
+            favourite("name", "song_id").alias("top_song"),
+        ),
+        artists.groupBy(*year).agg(
+            F.count("artists_names").alias("artists"),
+            favourite("artists_names", "artists_names").alias("top_artist"),
+        ),
+        albums.groupBy(*year).agg(
+            favourite("album_id", "album_id").alias("top_album_id"), favourite("name", "album_id").alias("top_album")
+        ),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("plays", "minutes", "songs", "artists")]
+    tops = [F.max(c).alias(c) for c in ("top_song_id", "top_song", "top_artist", "top_album_id", "top_album")]
+    return rows.groupBy(*year).agg(*counts, *tops)
+
+
 def listening_sessions(listening: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each listener's plays split into sessions at gaps over ``gap_minutes``.
 
@@ -549,3 +605,35 @@ FROM listening l JOIN song s ON l.song_id = s.spotify_id
 GROUP BY l.user_id, month, l.song_id, s.name, s.artists_names
 QUALIFY row_number() OVER (PARTITION BY l.user_id, month ORDER BY count(*) DESC, l.song_id) <= 10
 """
+
+YEAR_IN_REVIEW_SQL = """
+WITH p AS (
+    SELECT *, year(timezone('UTC', played_at))::INT AS year FROM listening
+), s AS (
+    SELECT p.user_id, p.year, p.song_id, s.name, s.duration, s.artists_names
+    FROM p JOIN song s ON p.song_id = s.spotify_id
+), top_songs AS (
+    SELECT user_id, year, song_id, name FROM s GROUP BY user_id, year, song_id, name
+    QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, song_id) = 1
+), top_artists AS (
+    SELECT user_id, year, artists_names FROM s GROUP BY user_id, year, artists_names
+    QUALIFY row_number() OVER (PARTITION BY user_id, year ORDER BY count(*) DESC, artists_names) = 1
+), top_albums AS (
+    SELECT p.user_id, p.year, p.album_id, a.name
+    FROM p JOIN album a ON p.album_id = a.spotify_id AND p.context = 'album'
+    GROUP BY p.user_id, p.year, p.album_id, a.name
+    QUALIFY row_number() OVER (PARTITION BY p.user_id, p.year ORDER BY count(*) DESC, p.album_id) = 1
+), sums AS (
+    SELECT user_id, year, sum(coalesce(duration, 0)) / 60000 AS minutes, count(DISTINCT song_id) AS songs,
+           count(DISTINCT artists_names) AS artists
+    FROM s GROUP BY ALL
+)
+SELECT c.user_id, c.year, c.plays, coalesce(minutes, 0)::DOUBLE AS minutes, coalesce(songs, 0) AS songs,
+       coalesce(artists, 0) AS artists, t.song_id AS top_song_id, t.name AS top_song,
+       r.artists_names AS top_artist, b.album_id AS top_album_id, b.name AS top_album
+FROM (SELECT user_id, year, count(*) AS plays FROM p GROUP BY ALL) c
+LEFT JOIN sums USING (user_id, year)
+LEFT JOIN top_songs t USING (user_id, year)
+LEFT JOIN top_artists r USING (user_id, year)
+LEFT JOIN top_albums b USING (user_id, year)
+"""

@@ -121,6 +121,12 @@ def top_songs_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_songs_by_month(s.listening, s.song)
 
 
+def year_in_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's calendar years in numbers and favourites."""
+    s = Store(spark, tables_dir)
+    return A.year_in_review(s.listening, s.song, s.album)
+
+
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's listening sessions, split at gaps over 30 minutes."""
     return A.listening_sessions(Store(spark, tables_dir).listening)

@@ -12,7 +12,7 @@ from helpers import data_root, rows_of
 from playlog.operators import catalog as C
 from playlog.operators import normalize as N
 from playlog.plans import lookups, sync
-from playlog.sources.pages import play_items
+from playlog.sources.pages import PLAY_PAGE_KEY, dedupe_pages, play_items
 from playlog.sources.tables import read_table, table_path
 
 
@@ -76,3 +76,25 @@ def test_adhoc_sql_leaves_the_callers_views_alone(spark, sf001):
     assert spark.table("song").count() == 3
     assert not spark.catalog.tableExists("listening")
     spark.catalog.dropTempView("song")
+
+
+def test_adhoc_sql_default_counts_plays_per_credit(spark, sf001):
+    plain = (
+        "SELECT s.artists_names, count(*) AS play_count FROM listening l JOIN song s ON l.song_id = s.spotify_id "
+        "WHERE l.context = 'album' GROUP BY s.artists_names ORDER BY play_count DESC, s.artists_names"
+    )
+    assert rows_of(lookups.adhoc_sql(spark, sf001)) == rows_of(lookups.adhoc_sql(spark, sf001, plain, {}))
+
+
+def test_duplicate_pages_are_found_without_moving_bodies(spark, sf001):
+    """The join with the repeated keys is a broadcast although the pages are over the limit."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16k")
+    try:
+        pages = dedupe_pages(read_table(spark, sf001, "play_pages"), PLAY_PAGE_KEY)
+        plan = pages._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan

@@ -1,9 +1,9 @@
 """Encoding with the tokenizers library, each distinct piece of text once.
 
 A tokenizer cuts a text into pieces that never influence each other, mostly
-words, and running text repeats its words. So the texts of a batch are cut into
-pieces as Arrow arrays, the library encodes each distinct piece once, and a text is
-the concatenation of its pieces.
+words, and running text repeats its words. So texts are cut into pieces as Arrow
+arrays, a few at a time, the library encodes the pieces that the worker doesn't know yet,
+and a text is the concatenation of its pieces.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose pieces are encoded together.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 1 << 20
+#: Distinct pieces from which a worker forgets those it knows and starts anew.
+KNOWN_PIECES = 500_000
 #: Bytes from which a piece is encoded by itself.
 LONG_PIECE = 128
 #: Stands between pieces while texts are cut; texts that hold it aren't cut.
@@ -77,6 +80,12 @@ class PieceEncoder:
         self.mark_ends = bool(ends.any())
         self.marked = ends if self.mark_ends else np.array([t.startswith("Ġ") for t in tokens])
         self.word, self.between = (f"^[{LATIN}]+$", " ") if self.mark_ends else (f"^ [{LATIN}]+$", "")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(1 << 20, self.dtype)
+        self.starts = np.zeros(1, np.int64)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -105,23 +114,36 @@ class PieceEncoder:
         ids = [np.array(self.encode_long(p), self.dtype) for p in pieces.to_pylist()]
         return np.concatenate([np.empty(0, self.dtype), *ids]), np.array([len(i) for i in ids], np.int64)
 
-    def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids in a row, with the place and the count of those of each piece."""
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode pieces that aren't known yet; their ids are kept side by side."""
         apart = pc.or_(
             pc.greater(pc.binary_length(pieces), LONG_PIECE), pc.match_substring(pieces, self.separator[0])
         )
         word = pc.and_not(pc.match_substring_regex(pieces, self.word), apart)
         other = pc.invert(pc.or_(word, apart))
-        starts, counts = np.zeros((2, len(pieces)), dtype=np.int64)
-        rows, done = [], 0
         for kind, encode in ((word, self._words), (other, self._others), (apart, self._apart)):
-            ids, count = encode(pieces.filter(kind))
-            at = kind.to_numpy(zero_copy_only=False)
-            counts[at] = count
-            starts[at] = done + np.cumsum(count) - count
-            rows.append(ids)
-            done += len(ids)
-        return np.concatenate(rows), starts, counts
+            new = pieces.filter(kind)
+            if not len(new):
+                continue
+            ids, counts = encode(new)
+            first = int(self.starts[-1])
+            while first + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+            self.ids[first : first + len(ids)] = ids
+            self.known.update(zip(new.to_pylist(), range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.starts = np.append(self.starts, first + np.cumsum(counts))
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """The number under which each of these distinct pieces is known."""
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        names = pieces.to_pylist()
+        places = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            self._learn(pieces.take(pa.array(new)))
+            places[new] = [self.known[names[i]] for i in new]
+        return places
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -129,14 +151,14 @@ class PieceEncoder:
             whole = pc.match_substring(group, CUT)
             lists = pc.split_pattern(self.cut(pc.if_else(whole, "", group)), CUT)
             coded = lists.flatten().dictionary_encode()
-            ids, starts, counts = self._distinct(coded.dictionary)
-            piece = coded.indices.to_numpy()
+            piece = self._places(coded.dictionary)[coded.indices.to_numpy()]
             borders = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
             for at, uncut in enumerate(whole.to_pylist()):
                 if uncut:
                     yield np.array(self.encode_long(group[at].as_py()), self.dtype)
                     continue
                 own = piece[borders[at] : borders[at + 1]]
-                count = counts[own]
+                first = self.starts[own]
+                count = self.starts[own + 1] - first
                 ends = np.cumsum(count)
-                yield ids[np.repeat(starts[own] - ends + count, count) + np.arange(ends[-1])]
+                yield self.ids[np.repeat(first - ends + count, count) + np.arange(ends[-1])]

@@ -11,8 +11,8 @@ a document.
 Documents are ordered by id: boundaries from a size-weighted sample of ids split
 them into ranges, each range is sorted within its task, and segments are cut as
 the rows stream by, so no task holds more than one segment and one document. Where
-a segment starts in the whole sequence is the running sum over one small row per
-segment.
+a segment starts in the whole sequence is a running sum over one small row per
+segment, taken block by block.
 
 Null texts count as empty. Every document ends with the end id, so an empty one
 has one id. Null ids come first; rows that repeat an id stay next to each other,
@@ -31,14 +31,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.pieces import CUT, LATIN, PieceEncoder, tokenizer_file
-from playlog.llm.sharding import range_of, sampled_splitters
-from playlog.sources.checkpoints import scratch_folder
+from playlog.llm.sharding import sampled_splitters
+from playlog.sources.checkpoints import scratch_folder, stored_once
 from playlog.sources.tables import table_path
 
 #: Ids from which a segment is closed.
 SEGMENT_IDS = 1 << 21
 #: Bytes of text in one sorted range.
 RANGE_BYTES = 16 << 20
+#: Tokens that are passed on together while texts are encoded.
+SLICE_IDS = 1 << 18
+#: Ranges in one block of the running sum.
+BLOCK_RANGES = 4096
 #: Set bits between two stored positions of the high bit vector.
 SELECT_STEP = 64
 
@@ -151,11 +155,27 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = list(encode_texts(batch["text"], tokenizer, end_id))
-            width = pa.array([i.itemsize for i in ids], pa.int32())
-            data = pa.array([i.tobytes() for i in ids], pa.binary())
-            names = ["range", "key", "doc_id", "id_bytes", "ids"]
-            yield pa.RecordBatch.from_arrays([batch["range"], batch["key"], batch["doc_id"], width, data], names)
+            places = np.searchsorted(splitters, batch["key"].to_numpy(), side="right").astype(np.int32)
+            first, held, docs = 0, 0, []
+
+            def rows() -> pa.RecordBatch:
+                last = first + len(docs)
+                width = pa.array([d.itemsize for d in docs], pa.int32())
+                data = pa.array([d.tobytes() for d in docs], pa.binary())
+                own = batch.slice(first, len(docs))
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(places[first:last]), own["key"], own["doc_id"], width, data],
+                    ["range", "key", "doc_id", "id_bytes", "ids"],
+                )
+
+            for ids in encode_texts(batch["text"], tokenizer, end_id):
+                docs.append(ids)
+                held += len(ids)
+                if held >= SLICE_IDS:
+                    yield rows()
+                    first, held, docs = first + len(docs), 0, []
+            if docs:
+                yield rows()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, number, held, doc_ids, docs = None, 0, 0, [], []
@@ -173,8 +193,7 @@ def write_token_files(
             yield _segment(at, number, doc_ids, docs)
 
     (
-        keyed.withColumn("range", range_of(splitters)("key"))
-        .select("range", "key", "doc_id", "text")
+        keyed.select("key", "doc_id", "text")
         .mapInArrow(encoded, "range int, key bigint, doc_id bigint, id_bytes int, ids binary")
         .repartition(ranges, "range")
         .sortWithinPartitions("range", "key")
@@ -184,39 +203,53 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def _segment_starts(segments: DataFrame) -> DataFrame:
+    """``range``, ``number`` and ``first``: the ids in all segments before each one."""
+    sizes = segments.select("range", "number", "n_ids", F.floor(F.col("range") / BLOCK_RANGES).alias("block"))
+
+    def before(window) -> F.Column:
+        return F.coalesce(F.sum("n_ids").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocks = sizes.groupBy("block").agg(F.sum("n_ids").alias("n_ids"))
+    blocks = blocks.select("block", before(Window.orderBy("block")).alias("block_first"))
+    within = sizes.withColumn("within", before(Window.partitionBy("block").orderBy("range", "number")))
+    return within.join(blocks, "block").select("range", "number", (F.col("block_first") + F.col("within")).alias("first"))
+
+
+def read_token_files(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
     ``start`` counts the ids of all documents before it; ``ids`` holds its ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. With ``only``, a short list of ids, no other
+    documents are taken out of their segments.
     """
     segments = spark.read.schema(SEGMENTS).parquet(path)
-    before = Window.orderBy("range", "number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("range", "number", "n_ids").select(
-        "range", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first")
-    )
+    starts = stored_once(_segment_starts(segments))
+    if only is not None:
+        segments = segments.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, only)).cast("array<bigint>")))
+    wanted = None if only is None else frozenset(only)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment in batch.to_pylist():
                 doc_ids, first = segment["doc_ids"], segment["first"]
                 coded = (segment[k] for k in ("low_width", "low", "high", "selects"))
-                ends = EliasFano(*coded, len(doc_ids)).values()
-                starts = np.concatenate([[0], ends[:-1]])
-                ids = np.frombuffer(segment["ids"], f"<u{segment['id_bytes']}").astype("<u4")
-                data = [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
+                borders = EliasFano(*coded, len(doc_ids))
+                ids = np.frombuffer(segment["ids"], f"<u{segment['id_bytes']}")
+                rows, last, end = [], -1, 0
+                for at, doc_id in enumerate(doc_ids):
+                    if wanted is not None and doc_id not in wanted:
+                        continue
+                    start = end if last == at - 1 else borders.select(at - 1)
+                    last, end = at, borders.select(at)
+                    rows.append((doc_id, first + start, end - start, ids[start:end].astype("<u4").tobytes()))
+                types = {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
+                columns = zip(*rows, strict=True) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_ids, pa.int64()),
-                        pa.array(starts + first),
-                        pa.array(ends - starts),
-                        pa.array(data, pa.binary()),
-                    ],
-                    ["doc_id", "start", "n_tokens", "ids"],
+                    [pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types)
                 )
 
-    # One small row per segment, millions of ids each.
-    return segments.join(F.broadcast(starts), ["range", "number"]).mapInArrow(
+    return segments.join(starts, ["range", "number"]).mapInArrow(
         documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
 

@@ -188,6 +188,19 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
         data = np.array(ids, "<u4").tobytes()
         assert (got[i].start, got[i].n_tokens, zlib.crc32(got[i].ids)) == (start, len(ids), zlib.crc32(data))
         start += len(ids)
+    some = {r.doc_id: r.ids for r in token_files.read_token_files(spark, path, [3, 20, -5]).collect()}
+    assert some == {i: got[i].ids for i in (3, 20)}
+
+
+def test_token_files_of_odd_rows(spark, scratch):
+    tokenizer = pieces.tokenizer_file("word_bpe_49k.json")
+    rows = [(None, "a b"), (7, None), (7, None), (None, None), (-3, "c")]
+    for name, table in (("odd", rows), ("empty", [])):
+        path = os.path.join(scratch, f"token-files-{name}")
+        token_files.write_token_files(spark.createDataFrame(table, "doc_id bigint, text string"), path, tokenizer, 2)
+        got = token_files.read_token_files(spark, path).orderBy("start").collect()
+        assert [r.doc_id for r in got] == sorted((i for i, _ in table), key=lambda i: (i is not None, i or 0))
+        assert [r.start for r in got] == [sum(r.n_tokens for r in got[:k]) for k in range(len(got))]
 
 
 def test_elias_fano():

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.sources.checkpoints import cut_lineage
+
 
 def _order_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
@@ -188,3 +190,17 @@ def run_starts(
             F.col("_offset") + F.col("_local")
         ),
     ).drop("_rn", "_lag", "_local", "_offset", "_continues", "_carried")
+
+
+def numbered(df: DataFrame, out_col: str) -> DataFrame:
+    """Add ``out_col``: gapless numbers from 0, in no particular order.
+
+    Rows are checkpointed and counted per partition, so no task sees more than
+    its own rows and one small row per partition.
+    """
+    rows = cut_lineage(df).withColumn("_id", F.monotonically_increasing_id())
+    rows = rows.withColumn("_part", F.shiftright("_id", 33)).withColumn("_id", F.col("_id").bitwiseAND(2**33 - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return rows.join(parts, "_part").withColumn(out_col, F.col("_first") + F.col("_id")).drop("_part", "_id", "_first")

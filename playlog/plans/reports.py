@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import analytics as A
+from playlog.operators import recommend, recordings
 from playlog.sources.tables import Store
 
 
@@ -176,3 +177,15 @@ def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = ranked if out is None else out.unionByName(ranked)
     return out.orderBy("analysis_no", "position").drop("analysis_no")
 
+
+
+def merge_reissued_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored song with its recording and the plays of all its reissues."""
+    s = Store(spark, tables_dir)
+    return recordings.merge_reissued_songs(s.song, s.listening)
+
+
+def recommend_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty songs for each listener that they never played."""
+    s = Store(spark, tables_dir)
+    return recommend.recommend_songs(s.listening, s.song)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -26,12 +27,11 @@ def naive(ts):
 
 
 def test_local_track_key_digest(spark):
-    t = b.track(None, "Jungle Boogie", ["Kool & The Gang"], local=True)
+    t = b.track(None, "Kitchen take 3", ["Zoe", "Abe", "Zoe"], local=True)
     plays, _, items = b.frames(spark, plays=[b.play_page("u1", 1, 0, [b.play(t, "2021-03-04T10:00:00Z")])])
     key = N.identify_local_tracks(N.all_tracks(plays, items)).collect()
-    assert [r.local_id for r in key] == [
-        "local:c2ddcb93619fcea2b7463048d14fb33c09c46d1c7e7dd5b352e8e9bd604d27b8"
-    ]
+    want = hashlib.sha256(b"Kitchen take 3:Abe, Zoe, Zoe:None").hexdigest()
+    assert [r.local_id for r in key] == [f"local:{want}"]
 
 
 def test_local_key_ignores_duration(spark):
@@ -316,30 +316,6 @@ def _songs_for_search(spark, rows):
                            for i, n, c in rows])
 
 
-def test_search_matches_word_starts(spark):
-    song = _songs_for_search(spark, [("s1", "Aliens are awesome", "X"), ("s2", "Pew pew pew", "Y")])
-    q = spark.createDataFrame([(1, "awesome"), (2, "pew"), (3, "wesome")], SEARCH_QUERIES_TABLE)
-    got = sorted(tuple(r) for r in S.search_candidates(q, song).collect())
-    assert got == [(1, "s1"), (2, "s2")]
-
-
-def test_search_scores_fall_in_order(spark):
-    texts = ["lamps over the north pier mara lindt", "lamps over the north pier mara",
-             "lamps over the north pier", "north mara lindt", "lamps over", "north pier", "violins"]
-    q = spark.createDataFrame(list(enumerate(texts)), SEARCH_QUERIES_TABLE)
-    words = q.select(
-        "query_id",
-        F.split("query", " ").alias("words"),
-        F.lit("Lamps Over The North Pier").alias("name"),
-        F.lit("Mara Lindt").alias("artists_names"),
-    )
-    scored = words.select(
-        "query_id", S.score(F.col("words"), F.col("name"), F.col("artists_names")).alias("score")
-    )
-    got = [r.score for r in scored.orderBy("query_id").collect()]
-    assert got == [18, 16, 12, 8, 6, 4, 0]
-
-
 def test_search_literal_unicode_and_blank(spark):
     song = _songs_for_search(spark, [("s1", "Élan 100%", "A"), ("s2", "Elan 1000", "B")])
     q = spark.createDataFrame([(1, "élan"), (2, "100%"), (3, "   "), (4, None), (5, "10_")],

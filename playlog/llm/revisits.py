@@ -14,7 +14,8 @@ afterwards; bodies are never copied, ``response_id`` names the record that has t
 Times order captures; of captures at the same time, responses come before revisits and
 smaller ids first. Only statuses 200 and 304 count. A revisit without an earlier response, with a null URL or without a
 time stays unresolved. Null headers count as none; header names are compared in lower case.
-Record ids are unique; copies of a capture are dropped. An empty table gives an empty result.
+Rows that repeat a record id are copies of one capture, which counts once. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def resolve(captures: DataFrame) -> DataFrame:
     ``validated_by`` is ``etag``, ``last-modified`` or ``time`` for resolved revisits, else
     ``changed`` (the validator differs) or ``missing`` (no earlier response).
     """
-    records = captures.where("status in (200, 304)").select(
+    records = captures.where("status in (200, 304)").dropDuplicates(["record_id"]).select(
         F.col("record_id").cast("bigint").alias("record_id"),
         canonical_url(F.col("url")).alias("url"),
         "captured_at",

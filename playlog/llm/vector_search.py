@@ -17,7 +17,8 @@ stay bounded. Only pivots, annulus borders and one row per annulus reach the dri
 
 Components count as ``floor(256 * x)``. Vectors that are null or hold null or non-finite
 components take no part; shorter vectors are filled up with zeros. Ties go to the smaller
-id. Rows that repeat an id are candidates of their own, except for queries with that id.
+id. Of rows that repeat an id one counts, that with the least components in binary order.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -84,7 +85,9 @@ def index(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame,
     ).select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).alias("vector"))
     width, rows = sound.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count(F.lit(1))).first()
     width = max(width, 1)
-    packed = sound.select("vec_id", _packed(F.col("vector"), width).alias("x"))
+    packed = cut_lineage(
+        sound.select("vec_id", _packed(F.col("vector"), width).alias("x")).groupBy("vec_id").agg(F.min("x").alias("x"))
+    )
     sample = packed.orderBy(F.xxhash64("vec_id", "x")).select("x").distinct().limit(PIVOTS).toPandas()["x"]
     pivots = _matrix(sample, width).astype(float) if rows else np.zeros((1, width))
 

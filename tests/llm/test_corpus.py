@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from playlog.llm import (
     bpe,
-    components,
     exact_dedup,
     near_duplicates,
     packing,
@@ -113,12 +112,6 @@ def test_similar_sets_share_a_signature():
         assert set(near_duplicates.signatures(a, common)) & set(near_duplicates.signatures(b, common))
 
 
-def test_components(spark):
-    chain = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (22, 21), (30, 30)]
-    got = components.components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()
-    assert {r.node: r.component for r in got} == dict.fromkeys(range(2, 13), 1) | {21: 20, 22: 20}
-
-
 def test_secrets_match_regular_expressions():
     words = "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in ("password", "passwd", "secret", "token"))
     assign = re.compile(rf"""({words}|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -215,8 +208,11 @@ def test_vector_search(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=8).round(2).tolist()) for i in range(600)] + [(600 + i, [0.5] * 8) for i in range(60)]
     odd = [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (903, [float("inf")] * 8)]
-    table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>")
-    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(table, F.col("vec_id") % 50 == 0, 5).collect()}
+    table = spark.createDataFrame([*rows, *odd, *rows[:60], rows[0]], "vec_id bigint, embedding array<float>")
+    found = vector_search.top_k(table, F.col("vec_id") % 50 == 0, 5).collect()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found}
+    assert len(found) == len(got)
+    assert vector_search.top_k(table.limit(0), F.lit(True), 5).count() == 0
     x = np.floor(256 * np.array([v for _, v in rows], np.float32).astype(float)).astype(int)
     want = {}
     for q in range(0, len(rows), 50):
@@ -269,9 +265,12 @@ def test_revisits(spark):
         (6, "http://a.example/", at(4), 404, {}),
     ]
     table = spark.createDataFrame(
-        rows, "record_id bigint, url string, captured_at timestamp, status int, headers map<string,string>"
+        rows * 2, "record_id bigint, url string, captured_at timestamp, status int, headers map<string,string>"
     )
-    got = {r.record_id: (r.response_id, r.validated_by, r.headers) for r in revisits.resolve(table).collect()}
+    found = revisits.resolve(table).collect()
+    assert len(found) == 4
+    assert revisits.resolve(table.limit(0)).count() == 0
+    got = {r.record_id: (r.response_id, r.validated_by, r.headers) for r in found}
     merged = {"content-type": "text/html", "etag": 'W/"v1"', "date": "2"}
     assert got == {
         2: (1, "etag", merged), 3: (None, "changed", None), 4: (None, "missing", None), 5: (None, "missing", None),

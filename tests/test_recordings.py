@@ -66,6 +66,12 @@ def test_components_of_text_nodes(spark):
     assert {tuple(r) for r in components(links).collect()} == {("b", "a"), ("c", "a"), ("y", "x")}
 
 
+def test_components_of_numbers(spark):
+    chain = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (22, 21), (30, 30)]
+    got = components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()
+    assert {r.node: r.component for r in got} == dict.fromkeys(range(2, 13), 1) | {21: 20, 22: 20}
+
+
 def test_recommendations_follow_taste(spark):
     rng = random.Random(4)
     plays, played = [], {}

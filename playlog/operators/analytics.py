@@ -171,24 +171,27 @@ def most_popular_songs(
         artist.select(F.col("spotify_id").alias("artist_id"), F.col("name").alias("artist_name")),
         "artist_id",
     )
-    names = linked.groupBy("song_id").agg(
+    order = [F.desc_nulls_last("popularity"), F.asc("song_id")]
+    songs = song.select(F.col("spotify_id").alias("song_id"), "name", "popularity")
+    best = top_k(songs.join(linked, "song_id", "left_semi"), order, n)
+    names = linked.join(best, "song_id").groupBy("song_id", "name", "popularity").agg(
         F.array_join(F.array_sort(F.collect_list("artist_name")), ",").alias("artists")
     )
-    joined = song.select(
-        F.col("spotify_id").alias("song_id"), "name", "popularity"
-    ).join(names, "song_id")
-    return top_k(
-        joined.select("song_id", "artists", "name", "popularity"),
-        [F.desc_nulls_last("popularity"), F.asc("song_id")],
-        n,
-    )
+    return names.select("song_id", "artists", "name", "popularity").orderBy(*order)
 
 
-def _decade_rows(song, songinplaylist, playlist, album):
-    entries = songinplaylist.select("song_id", "playlist_id")
+def _count_decades(entries: DataFrame, song: DataFrame, album: DataFrame, *keys: str) -> DataFrame:
+    """Entries per release decade and ``keys``, counted per song before any join."""
+    counts = entries.groupBy(*keys, "song_id").agg(F.count(F.lit(1)).alias("entries"))
     songs = song.select(F.col("spotify_id").alias("song_id"), "album_id")
-    albums = album.select(F.col("spotify_id").alias("album_id"), "release_date")
-    return entries.join(songs, "song_id").join(albums, "album_id")
+    albums = album.select(F.col("spotify_id").alias("album_id"), decade_of("release_date").alias("decade"))
+    return (
+        counts.join(songs, "song_id")
+        .join(albums, "album_id")
+        .groupBy(*keys, "decade")
+        .agg(F.sum("entries").alias("song_count"))
+        .orderBy(*[F.asc_nulls_first(k) for k in (*keys, "decade")])
+    )
 
 
 def playlist_decades(
@@ -202,23 +205,15 @@ def playlist_decades(
     chosen = playlist.where(F.col("name") == F.lit(playlist_name)).select(
         F.col("spotify_id").alias("playlist_id")
     )
-    entries = songinplaylist.join(chosen, "playlist_id", "left_semi")
-    rows = _decade_rows(song, entries, playlist, album)
-    return (
-        rows.groupBy(decade_of("release_date").alias("decade"))
-        .agg(F.count(F.lit(1)).alias("song_count"))
-        .orderBy(F.asc_nulls_first("decade"))
-    )
+    return _count_decades(songinplaylist.join(chosen, "playlist_id", "left_semi"), song, album)
 
 
 def decades_by_playlist_name(
     song: DataFrame, songinplaylist: DataFrame, playlist: DataFrame, album: DataFrame
 ):
     """Entries per (playlist name, release decade) for all playlists at once."""
-    rows = _decade_rows(song, songinplaylist, playlist, album).join(
-        playlist.select(F.col("spotify_id").alias("playlist_id"), F.col("name").alias("playlist_name")),
-        "playlist_id",
-    )
+    names = playlist.select(F.col("spotify_id").alias("playlist_id"), F.col("name").alias("playlist_name"))
+    return _count_decades(songinplaylist.join(names, "playlist_id"), song, album, "playlist_name")
     return (
         rows.groupBy("playlist_name", decade_of("release_date").alias("decade"))
         .agg(F.count(F.lit(1)).alias("song_count"))

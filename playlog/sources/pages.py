@@ -38,6 +38,15 @@ def _usable_items(pages: DataFrame) -> F.Column:
     return F.coalesce(F.size(kept), F.lit(0))
 
 
+def page_rank(pages: DataFrame) -> F.Column:
+    """Orders the copies of a page; the least one counts."""
+    return F.struct(
+        F.col("fetched_at").alias("fetched"),
+        (-_usable_items(pages)).alias("missing"),
+        F.xxhash64("body").alias("hash"),
+    )
+
+
 def dedupe_pages(pages: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
     """Keep one copy per page key: earliest fetch, most usable items, lower hash.
 

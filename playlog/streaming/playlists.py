@@ -23,7 +23,7 @@ from playlog.sources.pages import playlist_listing
 from playlog.operators.merge import upsert
 from playlog.sources.schemas import ITEM_PAGES, PLAYLIST_PAGES
 from playlog.sources.status import listing_status
-from playlog.streaming.common import EVERY, page_stream, read_batch, read_batches, write_batch
+from playlog.streaming.common import EVERY, compact, page_stream, read_batch, read_batches, write_batch
 
 ENVELOPE = (
     "feed string, user_id string, pull_id bigint, playlist_id string, page_no int, "
@@ -83,6 +83,8 @@ class PlaylistApply:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, state = self.spark, self.state_dir
+        kept = {"applied": APPLIED, "applied_ids": APPLIED_IDS, "listed": LISTED}
+        compact(spark, state, {name: _schema(spark, ddl) for name, ddl in kept.items()}, batch_id)
         env = batch.unionByName(read_batch(spark, state, "pending", _schema(spark, ENVELOPE), batch_id - 1))
         env = env.persist()
         lists, items = _split(env)

@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.expressions import day_text
 from playlog.functions.sequence import day_chunk, positions
-from playlog.operators import exports, repair
-from playlog.operators.plays import append_plays, top_ids
+from playlog.operators import exports, repair, search_index
+from playlog.operators.catalog import insert_new_songs
+from playlog.operators.normalize import accepted_plays
+from playlog.operators.plays import append_plays, as_listening, complete_play_pulls, number_plays, top_ids, unseen
+from playlog.plans.sync import complete_tracks
 from playlog.sources.checkpoints import cut_lineage, scratch_folder
+from playlog.sources.days import add_to_days, has_days, read_days
 from playlog.sources.tables import Store, write_table
 
 
@@ -67,3 +72,39 @@ def repair_store(
         F.lit("add_link").alias("correction"), text.alias("user_id"), F.lit(None).cast("bigint").alias("listening_id"), "song_id", "artist_id"
     )
     return drops.unionByName(adds)
+
+
+def store_plays_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the play table laid out by day, and add landed plays to the days they were played on.
+
+    The first run lays out the stored plays. Every run then adds the plays of complete pulls
+    that the table lacks, under ids that continue each listener's; it compares them with their own days
+    only. Returns ``day``, the plays ``stored`` before and those ``added``. See :mod:`playlog.sources.days`.
+    """
+    s = Store(spark, tables_dir)
+    out_dir = out_dir or scratch_folder(spark, "plays-by-day")
+    if not has_days(spark, out_dir):
+        add_to_days(s.listening, out_dir)
+    stored = cut_lineage(read_days(spark, out_dir).groupBy("day").agg(F.count(F.lit(1)).alias("stored")))
+    items = cut_lineage(accepted_plays(s.play_pages, complete_play_pulls(s.play_pages)))
+    days = [r.day for r in items.select(day_text("played_at").alias("day")).distinct().collect()]  # bounded by the calendar
+    fresh = cut_lineage(unseen(items, read_days(spark, out_dir, days=days)))
+    tops = top_ids(read_days(spark, out_dir).join(fresh.select("user_id").distinct(), "user_id", "left_semi"))
+    new = cut_lineage(as_listening(number_plays(fresh, tops=tops)))
+    if not new.isEmpty():
+        add_to_days(new, out_dir)
+    added = new.groupBy(day_text("played_at").alias("day")).agg(F.count(F.lit(1)).alias("added"))
+    return stored.join(added, "day", "full").select(
+        "day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stored", "added")]
+    )
+
+
+def update_search_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Bring the stored word index up to date with stored and newly landed songs, and return it.
+
+    Songs that are indexed already are left alone. See :mod:`playlog.operators.search_index`.
+    """
+    s = Store(spark, tables_dir)
+    index_dir = index_dir or scratch_folder(spark, "search-index")
+    search_index.update(insert_new_songs(s.song, complete_tracks(s)), index_dir)
+    return search_index.index_rows(spark, index_dir)

@@ -1,19 +1,20 @@
 """Byte-level BPE encoding and decoding of whole texts, however long.
 
-A text is first cut where a single space stands between two visible characters:
-the pre-tokenizer always starts a new piece there, so both sides can be encoded
-apart. What remains unsplit and long (text without spaces, long tables of digits,
-encoded data) is encoded by tree concatenation: its halves, halved again down to
-leaves, are encoded as one parallel batch, and then the halves are joined
-pairwise. At each join a window around the border is encoded again and grows
+A text is encoded by tree concatenation: its halves, halved again down to leaves of a
+few thousand characters, are encoded apart, the leaves of many texts in one batch, and
+then joined pairwise. At each join a window around the border is encoded again and grows
 until its outer tokens are exactly those that both sides already have there. BPE
 decides on neighbouring tokens only, so what lies beyond such an agreement can't
 change any more. A window that never agrees ends up covering both halves, which
 is the plain encoding.
 
+Within a leaf, text is cut where the pre-tokenizer always starts a new piece, and each distinct piece
+is encoded once (see :mod:`playlog.llm.pieces`).
+
 Null counts as the empty text, which has no tokens. Strings of special tokens
 inside a text become those tokens, as the library does. Rows aren't combined, so
-repeated rows, null ids and columns of any name pass through unchanged.
+repeated rows, null ids and columns of any name pass through unchanged. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from playlog.llm.pieces import CUT, LATIN, PieceEncoder, load_tokenizer, tokenizer_file
 from playlog.sources.tables import table_path
 
-#: Characters of a leaf in the tree; shorter pieces are encoded at once.
-LEAF_CHARS = 4096
+#: Characters of a leaf in the tree.
+LEAF_CHARS = 2048
 #: Tokens on each side of a border that the first window covers.
 WINDOW = 32
 #: Tokens at each end of a window that must be those already there.
@@ -55,68 +56,6 @@ def cut_pieces(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, f"({_VISIBLE}\n)({_VISIBLE})", rf"\1{CUT}\2")
 
 
-class Encoded:
-    """Ids of a stretch of text with the character each one starts and ends at."""
-
-    def __init__(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        self.ids, self.starts, self.ends = ids, starts, ends
-
-    @classmethod
-    def of(cls, encoding, at: int) -> Encoded:
-        offsets = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2) + at
-        return cls(np.array(encoding.ids, dtype=np.int64), offsets[:, 0], offsets[:, 1])
-
-    def border(self, i: int, step: int) -> int:
-        """The nearest token from ``i`` on that starts where the one before it ends."""
-        while 0 < i < len(self.ids) and self.starts[i] < self.ends[i - 1]:
-            i += step
-        return i
-
-
-class TreeEncoder:
-    """Encodes long unsplit text from halves."""
-
-    def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
-        self.tokenizer, self.leaf_chars = load_tokenizer(path), leaf_chars
-
-    def _encode(self, text: str, at: int) -> Encoded:
-        return Encoded.of(self.tokenizer.encode(text, add_special_tokens=False), at)
-
-    def join(self, text: str, left: Encoded, right: Encoded, start: int, end: int) -> Encoded:
-        """Encode ``text[start:end]`` from the encodings of its two halves."""
-        width = WINDOW
-        while True:
-            i = left.border(max(0, len(left.ids) - width), -1)
-            j = right.border(min(len(right.ids), width), 1)
-            a = left.starts[i] if i else start
-            b = right.starts[j] if j < len(right.ids) else end
-            window = self._encode(text[a:b], int(a))
-            same_left = not i or np.array_equal(window.ids[:AGREE], left.ids[i : i + AGREE])
-            same_right = j == len(right.ids) or np.array_equal(window.ids[-AGREE:], right.ids[j - AGREE : j])
-            if same_left and same_right:
-                parts = [(left, slice(0, i)), (window, slice(None)), (right, slice(j, None))]
-                return Encoded(
-                    *(np.concatenate([getattr(p, k)[s] for p, s in parts]) for k in ("ids", "starts", "ends"))
-                )
-            width *= 2
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(text) <= self.leaf_chars:
-            return self._encode(text, 0).ids
-        cuts = [*range(0, len(text), self.leaf_chars), len(text)]
-        leaves = self.tokenizer.encode_batch(
-            [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], add_special_tokens=False
-        )
-        level = [(Encoded.of(e, a), a, b) for e, a, b in zip(leaves, cuts, cuts[1:], strict=False)]
-        while len(level) > 1:
-            paired = [
-                (self.join(text, x, y, a, b), a, b)
-                for (x, a, _), (y, _, b) in zip(level[::2], level[1::2], strict=False)
-            ]
-            level = paired + level[len(paired) * 2 :]
-        return level[0][0].ids
-
-
 def byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary.
 
@@ -132,15 +71,49 @@ class TextCodec:
     """Encodes texts to ids and decodes ids to texts."""
 
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
-        self.tokenizer = load_tokenizer(path)
-        self.pieces = PieceEncoder(path, cut_pieces, TreeEncoder(path, leaf_chars).encode)
+        self.tokenizer, self.leaf_chars = load_tokenizer(path), leaf_chars
+        self.pieces = PieceEncoder(path, cut_pieces)
         alphabet = byte_alphabet()
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = [bytes(alphabet[c] for c in t) for t in tokens]
+        self.sizes = np.array([len(t) for t in self.token_bytes])
+
+    def join(self, data: bytes, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids of ``data`` from those of its two parts."""
+        starts = np.append(0, np.cumsum(self.sizes[left]))
+        ends = starts[-1] + np.append(0, np.cumsum(self.sizes[right]))
+
+        def inside(at: int) -> bool:
+            """Whether a character goes on at this byte."""
+            return at < len(data) and data[at] & 0xC0 == 0x80
+
+        width = WINDOW
+        while True:
+            i, j = max(0, len(left) - width), min(len(right), width)
+            while inside(starts[i]):
+                i -= 1
+            while inside(ends[j]):
+                j += 1
+            text = data[starts[i] : ends[j]].decode()
+            window = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, left.dtype)
+            same_left = not i or np.array_equal(window[:AGREE], left[i : i + AGREE])
+            same_right = j == len(right) or np.array_equal(window[-AGREE:], right[j - AGREE : j])
+            if same_left and same_right:
+                return np.concatenate([left[:i], window, right[j:]])
+            width *= 2
 
     def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        return self.pieces.encode(pa.array(texts, pa.large_string(), from_pandas=True))
+        whole = ["" if t is None else t for t in texts]
+        size = self.leaf_chars
+        cuts = [[t[a : a + size] for a in range(0, len(t), size)] or [""] for t in whole]
+        leaves = self.pieces.encode(pa.array([leaf for own in cuts for leaf in own], pa.large_string()))
+        for own in cuts:
+            level = [(leaf.encode() if len(own) > 1 else b"", next(leaves)) for leaf in own]
+            while len(level) > 1:
+                paired = [(a + b, self.join(a + b, x, y)) for (a, x), (b, y) in zip(level[::2], level[1::2], strict=False)]
+                level = paired + level[len(paired) * 2 :]
+            yield level[0][1]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""

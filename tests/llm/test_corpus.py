@@ -158,10 +158,23 @@ def test_encoding_equals_the_library(odd_texts):
     texts = [*spaced, *(t for text in odd_texts for t in (text, text.replace(" ", ""), "ab" * len(text)))]
     for text, ids in zip(texts, codec.encode(pd.Series(texts)), strict=True):
         want = library.encode(text, add_special_tokens=False).ids
-        assert ids.tolist() == want == bpe.TreeEncoder(path, 64).encode(text).tolist()
+        assert ids.tolist() == want
         assert codec.decode(want) == library.decode(want, skip_special_tokens=False)
 
 
+def test_encoded_rows(spark):
+    rows = [(1, None), (2, ""), (None, "Twice."), (None, "Twice."), (3, "long words " * 2000)]  # made up
+    path = pieces.tokenizer_file("byte_bpe_50k.json")
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = table.select("text", bpe.round_trip(F.col("text"), path).alias("coded")).select("text", "coded.*").collect()
+    assert len(got) == len(rows)
+    for text, n_tokens, ids_sha, text_sha in got:
+        ids = pieces.load_tokenizer(path).encode(text or "", add_special_tokens=False).ids
+        assert (n_tokens, ids_sha) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert text_sha == hashlib.sha256((text or "").encode()).hexdigest()
+    assert table.limit(0).select(bpe.encode(F.col("text"), path)).count() == 0
+
+
 def test_word_ids_equal_the_library(odd_texts):
     path = pieces.tokenizer_file("word_bpe_49k.json")
     texts = [*odd_texts, None, "", "A.B,c!! <|ENDOFTEXT|>", "\u00c9\u0301a \u0130I", "a\x1eB\tc"]  # made up

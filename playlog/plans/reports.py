@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import analytics as A
-from playlog.operators import recommend, recordings
+from playlog.operators import recommend, recordings, skips
 from playlog.sources.tables import Store
 
 
@@ -189,3 +189,9 @@ def recommend_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty songs for each listener that they never played."""
     s = Store(spark, tables_dir)
     return recommend.recommend_songs(s.listening, s.song)
+
+
+def skipped_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each played song was broken off before its end."""
+    s = Store(spark, tables_dir)
+    return skips.skipped_songs(s.listening, s.song)

@@ -211,6 +211,32 @@ def playlist_changes(d: Diff) -> DataFrame:
     )
 
 
+def playlist_timeline(songinplaylist: DataFrame, item_pages: DataFrame, d: Diff) -> DataFrame:
+    """One row for every stretch during which a playlist held a song.
+
+    A stretch begins with the stored rows (null ``from_pull_id``) or the snapshot that added the song, and ends
+    with the snapshot that removed it, null while the song is still held. ``held_from`` and
+    ``held_until`` say when these snapshots were fetched. Copies of a song count once.
+    """
+    pair = ["playlist_id", "song_id"]
+    fetched = item_pages.groupBy("playlist_id", "pull_id").agg(F.min("fetched_at").alias("fetched_at"))
+    added = d.additions.select(*pair, "pull_id", F.lit(True).alias("held")).distinct()
+    changes = added.unionByName(d.removals.select(*pair, "pull_id", F.lit(False).alias("held")))
+    stored = songinplaylist.where("playlist_id is not null and song_id is not null").select(*pair).distinct()
+    events = changes.join(fetched, ["playlist_id", "pull_id"]).unionByName(
+        stored.withColumn("held", F.lit(True)), allowMissingColumns=True
+    )
+    order = Window.partitionBy(*pair).orderBy(F.asc_nulls_first("pull_id"))
+    return (
+        events.withColumn("until_pull_id", F.lead("pull_id").over(order))
+        .withColumn("held_until", F.lead("fetched_at").over(order))
+        .where("held")
+        .select(
+            *pair, F.col("pull_id").alias("from_pull_id"), "until_pull_id", F.col("fetched_at").alias("held_from"), "held_until"
+        )
+    )
+
+
 def delete_removed_entries(songinplaylist: DataFrame, d: Diff) -> DataFrame:
     """Stored rows minus every copy of each removed (playlist, song) pair."""
     pairs = d.removals.select("playlist_id", "song_id").distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import analytics as A
-from playlog.operators import recommend, recordings, skips
+from playlog.operators import likeness, recommend, recordings, skips
 from playlog.sources.tables import Store
 
 
@@ -191,6 +191,11 @@ def recommend_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_songs(s.listening, s.song)
 
 
+def similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten others with the most similar taste, for each listener."""
+    return likeness.similar_listeners(Store(spark, tables_dir).listening)
+
+
 def skipped_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each played song was broken off before its end."""
     s = Store(spark, tables_dir)

@@ -44,6 +44,12 @@ def playlist_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.playlist_changes(_diff(Store(spark, tables_dir)))
 
 
+def playlist_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when until when each playlist held each of its songs."""
+    s = Store(spark, tables_dir)
+    return PL.playlist_timeline(s.songinplaylist, s.item_pages, _diff(s))
+
+
 def delete_removed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored entries minus every removed (playlist, song) pair."""
     s = Store(spark, tables_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from helpers import rows_of
+from helpers import assert_same_rows, rows_of
 
 import bruteforce as B
 from playlog.operators import playlists as PL
@@ -77,6 +77,29 @@ def test_playlist_diff_matches_sequential_application(store):
     assert _sorted(got_final) == _sorted([(s, p, B._naive(a)) for s, p, a in want_final])
 
 
+def test_timeline_follows_the_snapshots(store):
+    items = B.pages(store.item_pages, ITEM_PAGE_KEY)
+    stored = [r.asDict() for r in store.songinplaylist.collect()]
+    added, removed, final = B.playlist_sync(B.pages(store.playlist_pages, PLAYLIST_PAGE_KEY), items, stored)
+    fetched = {None: None}
+    for r in rows_of(store.item_pages.select("pull_id", "playlist_id", "fetched_at")):
+        fetched[r[:2]] = min(r[2], fetched.get(r[:2], r[2]))
+    changes = {(pull, playlist, song, True) for pull, playlist, _, song, _ in added} | {(*r, False) for r in removed}
+    began = {(r["playlist_id"], r["song_id"]): None for r in stored if r["song_id"] is not None}
+    want = []
+    for pull, playlist, song, held in sorted(changes):
+        if held:
+            began[playlist, song] = (pull, playlist)
+        else:
+            want.append((playlist, song, began.pop((playlist, song)), (pull, playlist)))
+    assert set(began) == {(p, s) for s, p, _ in final if s is not None}
+    want += [(*pair, start, None) for pair, start in began.items()]
+    want = [(p, s, a and a[0], b and b[0], fetched[a], fetched[b]) for p, s, a, b in want]
+
+    d = PL.diff(store.playlist_pages, store.item_pages, store.songinplaylist)
+    assert_same_rows(rows_of(PL.playlist_timeline(store.songinplaylist, store.item_pages, d)), want)
+
+
 def test_unseen_rule_is_idempotent(store, spark):
     fresh = Y.new_plays_unseen(store.play_pages, store.listening)
     numbered = Y.number_plays(fresh, store.listening)

@@ -10,11 +10,13 @@ exists, so a source with a third of all documents doesn't make the search long.
 
 Documents longer than a bin are cut into pieces that fill bins of their own, and the
 rest is packed like a short document. Documents are dealt evenly into groups of about
-``GROUP_ROWS``, each packed in one task from a few narrow columns.
+``GROUP_BYTES`` of text. A group is packed in one task, which also cuts the texts, so
+that each text is moved once and no join puts the sequences together.
 
 Null and empty texts take no room and are placed as empty pieces. A null source or
-cluster conflicts with nothing. Every row is packed, repeated rows in different bins. An
-empty table gives an empty result.
+cluster conflicts with nothing. Documents of equal length are packed in the order of their
+ids. Every row is packed, repeated rows in different bins. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,8 @@ from playlog.llm.exact_dedup import normalised
 from playlog.sources.tables import table_path
 
 CAPACITY = 16_384
-GROUP_ROWS = 40_000
+#: Text and rows packed in one task.
+GROUP_BYTES, GROUP_ROWS = 32 << 20, 40_000
 #: Rows in a group from which a source has counts by residual.
 FREQUENT = 64
 
@@ -103,56 +107,73 @@ class Bins:
         return number
 
 
-def _numbers(values: pd.Series, least: int) -> tuple[list[int | None], Counter]:
-    """Small numbers for values that occur at least ``least`` times, most frequent first."""
-    counts = Counter(v for v in values if not pd.isna(v))
-    number = {v: i for i, (v, n) in enumerate(counts.most_common()) if n >= least}
-    return [number.get(v) for v in values], Counter({number[v]: counts[v] for v in number})
+def _numbers(values: list) -> tuple[list[int | None], set[int]]:
+    """Small numbers for values that occur more than once, and those of the frequent ones."""
+    counts = Counter(v for v in values if v is not None)
+    number = {v: i for i, (v, n) in enumerate(counts.most_common()) if n > 1}
+    return [number.get(v) for v in values], {i for v, i in number.items() if counts[v] >= FREQUENT}
 
 
-def pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Pack ``id``, ``size``, ``source`` and ``cluster`` rows: a row for each piece."""
-    rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable")
-    sources, often = _numbers(rows["source"], 2)
-    clusters, _ = _numbers(rows["cluster"], 2)
-    out, full = [], 0
-    rests = []
-    for doc_id, size, source, cluster in zip(rows["id"], rows["size"], sources, clusters, strict=True):
+def place_all(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """Pack documents given longest first: ``(document, start, end, bin, slot)`` of each piece."""
+    sources, frequent = _numbers(sources)
+    clusters, _ = _numbers(clusters)
+    out, full, rests = [], 0, []
+    for doc, size in enumerate(sizes):
         whole = max(0, (size - 1) // capacity)
-        out += [(doc_id, k * capacity, (k + 1) * capacity, full + k, 0) for k in range(whole)]
+        out += [(doc, k * capacity, (k + 1) * capacity, full + k, 0) for k in range(whole)]
         full += whole
-        rests.append((size - whole * capacity, -len(rests), doc_id, whole * capacity, source, cluster))
-    bins = Bins(capacity, {s for s, n in often.items() if n >= FREQUENT})
+        rests.append((whole * capacity - size, doc, whole * capacity))
+    bins = Bins(capacity, frequent)
     held: Counter = Counter()
-    for size, _, doc_id, start, source, cluster in sorted(rests, key=lambda r: r[:2], reverse=True):
-        number = bins.place(int(size), source, cluster)
-        out.append((doc_id, start, start + size, full + number, held[number]))
+    for room, doc, start in sorted(rests):
+        number = bins.place(-room, sources[doc], clusters[doc])
+        out.append((doc, start, start - room, full + number, held[number]))
         held[number] += 1
-    return pd.DataFrame(out, columns=["doc_id", "start", "end", "bin", "slot"])
+    return out
 
 
 def pack(
     docs: DataFrame, source: Column, cluster: Column, id_col: str = "doc_id", text_col: str = "text",
     capacity: int = CAPACITY,
 ) -> DataFrame:
-    """Place every document: ``doc_id``, the piece's ``start`` and ``end``, ``bin_id`` and ``slot``."""
-    groups = -(-docs.count() // GROUP_ROWS) or 1
-    narrow = docs.select(
+    """The training sequences, one row for each piece of text in them.
+
+    ``doc_id``, ``start`` and ``end`` say where the piece comes from, ``bin_id`` and ``slot`` where it
+    goes, and ``text`` is the piece itself. A sequence is the text of a bin in the order of its slots.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    groups = max(1, -(-rows // GROUP_ROWS), -(-size // GROUP_BYTES))
+    dealt = docs.select(
         F.col(id_col).cast("bigint").alias("id"),
-        F.coalesce(F.length(text_col), F.lit(0)).cast("bigint").alias("size"),
+        text.alias("text"),
         source.alias("source"),
         cluster.alias("cluster"),
         F.pmod(F.monotonically_increasing_id(), F.lit(groups)).alias("group"),
     )
 
-    def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        out = pack_group(rows, capacity)
-        out["doc_id"] = out["doc_id"].astype("Int64")
-        out["bin_id"] = (int(key[0]) << 32) + out.pop("bin")
-        return out[["doc_id", "start", "end", "bin_id", "slot"]]
-
-    return narrow.groupBy("group").applyInPandas(
-        packed, "doc_id bigint, start bigint, end bigint, bin_id bigint, slot bigint"
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.append_column("size", pc.utf8_length(rows["text"]))
+        order = pc.sort_indices(rows.select(["size", "id"]), [("size", "descending"), ("id", "ascending")])
+        narrow = rows.select(["id", "size", "source", "cluster"]).take(order)
+        texts = rows["text"].to_pylist()
+        pieces = place_all(*(narrow[c].to_pylist() for c in ("size", "source", "cluster")), capacity)
+        doc, start, end, number, slot = (pa.array(c, pa.int64()) for c in zip(*pieces, strict=True))
+        cut = [texts[i][a:b] for i, (_, a, b, _, _) in zip(order.take(doc).to_pylist(), pieces, strict=True)]
+        return pa.table(
+            {
+                "doc_id": narrow["id"].take(doc),
+                "start": start,
+                "end": end,
+                "bin_id": pc.add(number, key[0].as_py() << 32),
+                "slot": slot,
+                "text": pa.array(cut, pa.string()),
+            }
+        )
+
+    return dealt.groupBy("group").applyInArrow(
+        packed, "doc_id bigint, start bigint, end bigint, bin_id bigint, slot bigint, text string"
     )
 
 

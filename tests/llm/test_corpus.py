@@ -241,12 +241,46 @@ def test_packing_keeps_conflicts_apart(docs, texts):
     for r in got:
         bins.setdefault(r.bin_id, []).append(r)
         covered[r.doc_id] += r.end - r.start
+        assert r.text == (texts[r.doc_id] or "")[r.start : r.end]
     assert {i: len(t or "") for i, t in texts.items()} == {i: covered[i] for i in texts}
     for held in bins.values():
         own = [sources[r.doc_id] for r in held if sources[r.doc_id]]
         assert len(own) == len(set(own)) and sum(r.end - r.start for r in held) <= 500
 
 
+def test_packing_equals_a_plain_best_fit():
+    rng = random.Random(8)
+    rows = [(rng.randint(0, 60), rng.choice("aaab") if i % 5 else None, rng.choice([None, i, 1, 2])) for i in range(400)]
+    rows.sort(key=lambda r: -r[0])
+    bins = []  # room, sources, clusters
+    for (_, start, end, number, _), (size, source, cluster) in zip(
+        packing.place_all(*map(list, zip(*rows, strict=True)), 60), rows, strict=True
+    ):
+        fits = [
+            room for room, sources, clusters in bins
+            if room >= size and (source is None or source not in sources) and (cluster is None or cluster not in clusters)
+        ]
+        if number == len(bins):
+            assert not fits
+            bins.append([60, set(), set()])
+        else:
+            assert bins[number][0] == min(fits)
+        assert (start, end) == (0, size)
+        assert source is None or source not in bins[number][1]
+        assert cluster is None or cluster not in bins[number][2]
+        bins[number][0] -= size
+        bins[number][1].add(source)
+        bins[number][2].add(cluster)
+
+
+def test_repeated_rows_are_packed_apart(spark):
+    rows = [(7, "same text", "a"), (7, "same text", "a"), (None, None, None), (2**60 + 1, "x" * 40_000, "a")]
+    got = packing.pack_texts(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len({r.bin_id for r in got if r.doc_id == 7}) == 2
+    assert [r.text for r in got if r.doc_id is None] == [""]
+    assert "".join(r.text for r in sorted(got, key=lambda r: r.start) if r.doc_id == 2**60 + 1) == "x" * 40_000
+
+
 def test_tightest_compatible_bin():
     bins = packing.Bins(10, {0})
     assert [bins.place(*x) for x in [(7, 0, None), (6, 1, 0), (3, 0, None), (3, 2, 0), (4, 2, 0)]] == [0, 1, 1, 0, 2]

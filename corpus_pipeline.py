@@ -39,7 +39,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in training sequences."""
+    """Cut and order all remaining texts into training sequences."""
     return packing.pack_texts(docs)
 
 

@@ -9,14 +9,15 @@ features, so a set of size a differs from any partner in at most k = a / 4. The
 feature domain is cut into more than k parts; at most k parts can differ, so at least
 one part holds the same features in both sets, and its content is a signature they
 share. Sets of one size band use the same parts, and sets near the upper end of a band
-also enumerate the parts of the next one. Of its parts a set enumerates only
-the k + 1 that come first in an order which depends on the content alone: parts with
-many rare shingles first. Linked sets agree on more parts than either leaves out, so
-the first part they agree on is enumerated by both, and no link is lost. Sets under
-``SMALL`` shingles use every shingle as a part of its own.
+also have the parts of the next one. Sets under ``SMALL`` shingles use every shingle as a
+part of its own.
 
-Shingles that many texts share (a license, a repeated passage) only move parts back
-in that order. They are found in a bounded sample; a poor sample costs time, never a link.
+The contents of all parts of all texts are counted. Of its parts a set enumerates only the
+k + 1 whose contents the fewest texts hold, ties by content. Linked sets agree on more
+parts than either leaves out, so the first part they agree on is enumerated by both, and
+no link is lost. What no other text holds is no candidate, so a text needs comparing only if
+others hold nearly all of its parts. A license or a repeated passage doesn't make texts
+meet, nor do the phrases that texts share by chance, however many texts there are.
 
 **Links.** All texts with a signature are first compared with the smallest id among
 them, not with each other. Where that leaves a signature's texts in several
@@ -51,8 +52,6 @@ from playlog.sources.tables import table_path
 WORDS = 5
 #: Size under which every shingle is a part of its own.
 SMALL = 32
-#: Texts sampled to find shingles that many texts share, and the share that counts.
-SAMPLE_TEXTS, COMMON_SHARE = 4000, 0.003
 #: Text in a block of a family, what a text counts besides its bytes, and shingles at once.
 BLOCK_BYTES, DOC_BYTES, COLUMNS = 2 << 20, 2048, 4096
 
@@ -94,35 +93,36 @@ def band(size: int) -> int:
     return max(1, (3 * (size // 4 + 1) // 2 - 1).bit_length())
 
 
-def _first(order: np.ndarray, contents: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` contents with the most rare shingles, ties by content."""
-    if len(contents) <= count:
-        return contents
-    return contents[np.lexsort((contents, -order))[:count]]
-
-
-def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """What any set similar enough to ``features`` shares at least one of."""
+def parts(features: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
+    """For each band of a set: the band, the contents of its parts, and how many may be left out."""
     size, out = len(features), []
     if size < 4:  # only equal sets are similar enough
-        return features[:1]
-    at = np.minimum(np.searchsorted(common, features), max(len(common) - 1, 0))
-    rare = (common[at] != features).astype(np.int64) if len(common) else np.ones(size, dtype=np.int64)
-    for parts in sorted({band(size), band(size * 5 // 4)}):
-        if not parts:
-            out.append(_first(rare, features, size // 5 + 1))
+        return [(0, features[:1], 0)]
+    for bits in sorted({band(size), band(size * 5 // 4)}):
+        if not bits:
+            out.append((0, features, size - size // 5 - 1))
             continue
-        part = (features >> np.uint64(64 - parts)).astype(np.int64)
+        part = (features >> np.uint64(64 - bits)).astype(np.int64)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        contents = _mix(np.add.reduceat(_mix(features + np.uint64(parts)), starts))
-        order = np.add.reduceat(rare, starts)
+        contents = _mix(np.add.reduceat(_mix(features + np.uint64(bits)), starts))
         count = size // 4 + 1
-        if len(starts) < count:  # parts without any shingle are contents too
-            empty = np.setdiff1d(np.arange(1 << parts), part).astype(np.uint64)
-            blank = np.sort(_mix(empty + np.uint64(parts << 32)))
-            contents = np.append(contents, blank)
-            order = np.append(order, np.full(len(blank), -1))
-        out.append(_first(order, contents, count))
+        if len(starts) < count:  # parts without any shingle are contents too, and come last
+            empty = np.setdiff1d(np.arange(1 << bits), part).astype(np.uint64)
+            blank = np.sort(_mix(empty + np.uint64(bits << 32)))
+            contents = np.append(contents, blank[: count - len(starts)])
+        out.append((bits, contents, len(contents) - count))
+    return out
+
+
+def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What any set similar enough to ``features`` shares at least one of, if ``common`` contents come last.
+
+    This is the choice for one set; :func:`shared_signatures` makes it for all texts by their counts.
+    """
+    out = []
+    for _, contents, spare in parts(features):
+        order = np.lexsort((contents, np.isin(contents, common)))
+        out.append(contents[order[: len(contents) - spare]])
     return np.concatenate(out)
 
 
@@ -153,28 +153,38 @@ def text_sets(texts: DataFrame) -> DataFrame:
     return _per_text(texts, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint", row)
 
 
-def text_signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """One row for each ``signature`` of each ``doc_id``."""
+def text_parts(texts: DataFrame) -> DataFrame:
+    """One row for the content of each part of each text: ``signature``, ``doc_id``, ``choice``.
+
+    ``choice`` is one number for each text and band. Its lower 32 bits say how many of the parts may be left out.
+    """
 
     def row(doc_id, text):
         own = shingles(text)
-        found = signatures(own, common).view(np.int64) if len(own) else np.empty(0, np.int64)
-        return found, np.full(len(found), doc_id)
+        if not len(own):
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        mark = int(np.bitwise_xor.reduce(own))
+        found = parts(own)
+        choices = [((mark + bits & 0x7FFFFFFF) << 32) + spare for bits, _, spare in found]
+        contents = np.concatenate([c for _, c, _ in found]).view(np.int64)
+        return contents, np.full(len(contents), doc_id), np.repeat(choices, [len(c) for _, c, _ in found])
 
-    return _per_text(texts, "signature bigint, doc_id bigint", row)
+    return _per_text(texts, "signature bigint, doc_id bigint, choice bigint", row)
 
 
-def common_shingles(texts: DataFrame, rows: int) -> np.ndarray:
-    """Shingles that a notable share of a bounded sample of texts holds, sorted."""
-    sample = texts.sample(min(1.0, SAMPLE_TEXTS / max(rows, 1)), seed=7)
-
-    def row(doc_id, text):
-        return (shingles(text).view(np.int64),)
-
-    counts = _per_text(sample, "shingle bigint", row).groupBy("shingle").count()
-    least = max(5, int(min(rows, SAMPLE_TEXTS) * COMMON_SHARE))
-    found = counts.where(F.col("count") >= least).select("shingle").toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+def shared_signatures(texts: DataFrame) -> DataFrame:
+    """``signature``, ``doc_id`` and ``hub``, the smallest id with that signature, where several texts enumerate it."""
+    alike = Window.partitionBy("signature")
+    held = text_parts(texts).withColumn("texts", F.count(F.lit(1)).over(alike)).where("texts > 1")
+    most_held = Window.partitionBy("doc_id", "choice").orderBy(F.desc("texts"), "signature")
+    enumerated = held.withColumn("place", F.row_number().over(most_held)).where("place > (choice & 4294967295)")
+    return (
+        enumerated.select("signature", "doc_id")
+        .withColumn("hub", F.min("doc_id").over(alike))
+        .withColumn("last", F.max("doc_id").over(alike))
+        .where("hub <> last")
+        .drop("last")
+    )
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -283,15 +293,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     maybe = later.where("maybe_found").join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     single = later.where("not maybe_found").unionByName(maybe).select("doc_id", "text")
 
-    common = common_shingles(texts, sets.count())
-    alike = Window.partitionBy("signature")
-    shared = cut_lineage(
-        text_signatures(single, common)
-        .withColumn("hub", F.min("doc_id").over(alike))
-        .withColumn("last", F.max("doc_id").over(alike))
-        .where("hub <> last")
-        .drop("last")
-    )
+    shared = cut_lineage(shared_signatures(single))
     tested = cut_lineage(shared.where("hub <> doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = cut_lineage(verified(tested, texts))
 

@@ -112,6 +112,23 @@ def test_similar_sets_share_a_signature():
         assert set(near_duplicates.signatures(a, common)) & set(near_duplicates.signatures(b, common))
 
 
+def test_phrases_that_few_texts_share_cause_no_comparison(spark, monkeypatch):
+    compared = []
+    verified = near_duplicates.verified
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return verified(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(7)) for i in range(61)]
+    texts = [f"{phrases[i]} " + " ".join(f"own{i}x{k}" for k in range(8)) + f" {phrases[i + 1]}" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = near_duplicates.near_duplicate_groups(rows).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i) for i in range(60)]
+    assert compared == [0]
+
+
 def test_secrets_match_regular_expressions():
     words = "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in ("password", "passwd", "secret", "token"))
     assign = re.compile(rf"""({words}|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ from playlog.sources.checkpoints import cut_lineage
 POPULAR = 100
 #: Listeners in a block on either side, and songs compared at once.
 BLOCK, OTHER_BLOCK, COLUMNS = 1024, 4096, 4096
+#: Hits of a listener, on average, up to which blocks have that many listeners.
+BLOCK_HITS = 512
 
 FOUND = "user_id string, other_user_id string, shared_songs bigint, likeness double"
 
@@ -63,30 +65,48 @@ def _best(found: DataFrame, n: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
-def _shared_hits(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many numbers each list on the left has in common with each on the right."""
-    songs = np.unique(np.concatenate(left))
-    both = np.zeros((len(left), len(right)), dtype=np.float32)
+def _people(blocks: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's listeners, how many songs and hits each has, and all their hits one after the other."""
+    users, songs, hits = blocks[row].values.flatten()
+    return users.to_numpy(zero_copy_only=False), songs.to_numpy(), hits.value_lengths().to_numpy(), hits.flatten().to_numpy()
+
+
+def _shared_hits(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many hits each listener on the left has in common with each on the right.
+
+    Either side is how many hits each listener has, and all hits one after the other.
+    """
+    songs = np.unique(left[1])
+    both = np.zeros((len(left[0]), len(right[0])), dtype=np.float32)
+    sides = []
+    for counts, hits in (left, right):
+        owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        column = np.minimum(np.searchsorted(songs, hits), len(songs) - 1).astype(np.int32)
+        known = songs[column] == hits
+        owner, column = owner[known], column[known]
+        order = np.argsort(column, kind="stable")
+        sides.append((len(counts), owner[order], column[order]))
     for first in range(0, len(songs), COLUMNS):
-        part = songs[first : first + COLUMNS]
         held = []
-        for lists in (left, right):
-            rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-            values = np.concatenate(lists)
-            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
-            known = part[at] == values
-            matrix = np.zeros((len(lists), len(part)), dtype=np.float32)
-            matrix[rows[known], at[known]] = 1
+        for size, owner, column in sides:
+            at = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+            matrix = np.zeros((size, COLUMNS), dtype=np.float32)
+            matrix[owner[at], column[at] - first] = 1
             held.append(matrix)
         both += held[0] @ held[1].T
     return both.astype(np.int64)
 
 
 def alike_by_hits(some: DataFrame, everyone: DataFrame, n: int) -> DataFrame:
-    """For each of ``some`` listeners the ``n`` best of each block of ``everyone``, by popular songs alone."""
+    """For each of ``some`` listeners the ``n`` best of each block of ``everyone``, by popular songs alone.
+
+    Blocks are bounded in listeners and in hits, and their lists stay Arrow arrays, so a task needs
+    no more memory when listeners or what they play grow in number.
+    """
 
     def blocks(tastes: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-        count = -(-tastes.count() // size)
+        listeners, hits = tastes.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_hits"), F.lit(0))).first()
+        count = max(-(-listeners // size), -(-hits // (size * BLOCK_HITS)))
         rows = tastes.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(max(count, 1))).alias(f"{name}_block"))
         return rows.agg(F.sort_array(F.collect_list(F.struct("user_id", "songs", "hits"))).alias(name)), count
 
@@ -94,30 +114,28 @@ def alike_by_hits(some: DataFrame, everyone: DataFrame, n: int) -> DataFrame:
     right, count = blocks(everyone, "others", OTHER_BLOCK)
     spread = left.withColumn("others_block", F.explode(F.sequence(F.lit(0), F.lit(max(count, 1) - 1))))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for listeners, others in zip(batch["listeners"], batch["others"], strict=True):
-                users = np.array([r["user_id"] for r in listeners], dtype=object)
-                names = np.array([r["user_id"] for r in others], dtype=object)
-                shared = _shared_hits([r["hits"] for r in listeners], [r["hits"] for r in others])
-                sizes = np.array([r["songs"] for r in listeners])[:, None] + np.array([r["songs"] for r in others])
-                likeness = shared / (sizes - shared)
+            for at in range(batch.num_rows):
+                users, songs, *hits = _people(batch["listeners"], at)
+                names, other_songs, *other_hits = _people(batch["others"], at)
+                shared = _shared_hits(hits, other_hits)
+                likeness = shared / (songs[:, None] + other_songs - shared)
                 likeness[users[:, None] == names] = 0
                 top = np.argsort(-likeness, axis=1, kind="stable")[:, :n]
                 row = np.repeat(np.arange(len(users)), top.shape[1])
                 column = top.ravel()
                 kept = likeness[row, column] > 0
                 row, column = row[kept], column[kept]
-                yield pd.DataFrame(
-                    {
-                        "user_id": users[row],
-                        "other_user_id": names[column],
-                        "shared_songs": shared[row, column],
-                        "likeness": likeness[row, column],
-                    }
-                )
-
-    return spread.join(right, "others_block").select("listeners", "others").mapInPandas(compare, FOUND)
+                found = [
+                    pa.array(users[row], pa.string()),
+                    pa.array(names[column], pa.string()),
+                    pa.array(shared[row, column]),
+                    pa.array(likeness[row, column]),
+                ]
+                yield pa.RecordBatch.from_arrays(found, ["user_id", "other_user_id", "shared_songs", "likeness"])
+
+    return spread.join(right, "others_block").select("listeners", "others").mapInArrow(compare, FOUND)
 
 
 def similar_listeners(listening: DataFrame, n: int = 10, popular: int = POPULAR) -> DataFrame:

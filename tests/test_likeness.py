@@ -7,6 +7,7 @@ import random
 import pytest
 from helpers import assert_same_rows, duck, rows_of, sql_rows
 
+from playlog.operators import likeness
 from playlog.operators.likeness import SIMILAR_LISTENERS_SQL, similar_listeners
 from playlog.sources.tables import read_table
 
@@ -47,3 +48,19 @@ def test_stored_plays(spark, request, folder):
     tables = request.getfixturevalue(folder)
     got = similar_listeners(read_table(spark, tables, "listening"), popular=8)
     assert_same_rows(rows_of(got), sql_rows(duck(tables), SIMILAR_LISTENERS_SQL))
+
+
+def test_listeners_of_many_hits_are_dealt_into_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(likeness, "BLOCK", 8)
+    monkeypatch.setattr(likeness, "OTHER_BLOCK", 8)
+    monkeypatch.setattr(likeness, "BLOCK_HITS", 2, raising=False)
+    tastes = spark.range(8).selectExpr(
+        "concat('u', id) user_id", "10L + id songs", "sequence(id, id + 7) hits", "8 n_hits"
+    )
+    found = likeness.alike_by_hits(tastes, tastes, 1)
+    others = {}
+    for r in found.collect():
+        others.setdefault(r.user_id, []).append(r.other_user_id)
+        a, b = int(r.user_id[1:]), int(r.other_user_id[1:])
+        assert r.shared_songs == 8 - abs(a - b)
+    assert max(map(len, others.values())) > 1  # one from each block

@@ -12,7 +12,10 @@ share. Sets of one size band use the same parts, and sets near the upper end of
 also have the parts of the next one. Sets under ``SMALL`` shingles use every shingle as a
 part of its own.
 
-The contents of all parts of all texts are counted. Of its parts a set enumerates only the
+First the k + 1 parts with the most shingles are looked at. A text that shares none of them
+with another text links with none and is left out.
+
+The contents of all parts of the other texts are counted. Of its parts a set enumerates only the
 k + 1 whose contents the fewest texts hold, ties by content. Linked sets agree on more
 parts than either leaves out, so the first part they agree on is enumerated by both, and
 no link is lost. What no other text holds is no candidate, so a text needs comparing only if
@@ -78,7 +81,8 @@ def shingles(text: str | None) -> np.ndarray:
     total = np.full(count, wide, dtype=np.uint64)
     for k in range(wide):
         total += hashes[k : k + count] * _ODD[k]
-    return np.unique(_mix(total))
+    total = np.sort(_mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -94,7 +98,7 @@ def band(size: int) -> int:
 
 
 def parts(features: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
-    """For each band of a set: the band, the contents of its parts, and how many may be left out."""
+    """For each band of a set: the band, the contents of its parts, fullest first, and how many may be left out."""
     size, out = len(features), []
     if size < 4:  # only equal sets are similar enough
         return [(0, features[:1], 0)]
@@ -105,6 +109,7 @@ def parts(features: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
         part = (features >> np.uint64(64 - bits)).astype(np.int64)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         contents = _mix(np.add.reduceat(_mix(features + np.uint64(bits)), starts))
+        contents = contents[np.lexsort((contents, -np.diff(np.append(starts, size))))]
         count = size // 4 + 1
         if len(starts) < count:  # parts without any shingle are contents too, and come last
             empty = np.setdiff1d(np.arange(1 << bits), part).astype(np.uint64)
@@ -127,7 +132,7 @@ def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def _per_text(texts: DataFrame, columns: str, row) -> DataFrame:
-    """Rows made from each ``(doc_id, text)`` by ``row(doc_id, text)``, as arrays by column."""
+    """Rows made from each ``(doc_id, text)`` by ``row(doc_id, shingles(text))``, as arrays by column."""
     types = [{"bigint": pa.int64()}[c.split()[1]] for c in columns.split(", ")]
     names = [c.split()[0] for c in columns.split(", ")]
 
@@ -135,7 +140,7 @@ def _per_text(texts: DataFrame, columns: str, row) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                made = [row(i.as_py(), t.as_py()) for i, t in zip(part["doc_id"], part["text"], strict=True)]
+                made = [row(i.as_py(), shingles(t.as_py())) for i, t in zip(part["doc_id"], part["text"], strict=True)]
                 arrays = [np.concatenate(c) for c in zip(*made, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types, strict=True)], names)
 
@@ -145,8 +150,7 @@ def _per_text(texts: DataFrame, columns: str, row) -> DataFrame:
 def text_sets(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and two hashes that tell different sets apart."""
 
-    def row(doc_id, text):
-        own = shingles(text)
+    def row(doc_id, own):
         sums = (int(_mix(own + c).sum() if len(own) else 0) for c in _ODD[:2])
         return [doc_id], [len(own)], *([s - (s >> 63 << 64)] for s in sums)
 
@@ -159,8 +163,7 @@ def text_parts(texts: DataFrame) -> DataFrame:
     ``choice`` is one number for each text and band. Its lower 32 bits say how many of the parts may be left out.
     """
 
-    def row(doc_id, text):
-        own = shingles(text)
+    def row(doc_id, own):
         if not len(own):
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         mark = int(np.bitwise_xor.reduce(own))
@@ -172,6 +175,22 @@ def text_parts(texts: DataFrame) -> DataFrame:
     return _per_text(texts, "signature bigint, doc_id bigint, choice bigint", row)
 
 
+def may_link(texts: DataFrame) -> DataFrame:
+    """The texts that share one of their k + 1 fullest parts with another text, and few others.
+
+    "Fullest first" is an order of contents that needs no counts, so linked texts always share such a part.
+    """
+
+    def row(doc_id, own):
+        kept = [c[: len(c) - spare] for _, c, spare in parts(own)] if len(own) else [own]
+        contents = np.concatenate(kept).view(np.int64)
+        return contents, np.full(len(contents), doc_id)
+
+    alike = Window.partitionBy("signature")
+    held = _per_text(texts, "signature bigint, doc_id bigint", row).withColumn("texts", F.count(F.lit(1)).over(alike))
+    return _wanted(cut_lineage(held.where("texts > 1").select(F.col("doc_id").alias("id")).distinct()), texts)
+
+
 def shared_signatures(texts: DataFrame) -> DataFrame:
     """``signature``, ``doc_id`` and ``hub``, the smallest id with that signature, where several texts enumerate it."""
     alike = Window.partitionBy("signature")
@@ -293,7 +312,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     maybe = later.where("maybe_found").join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     single = later.where("not maybe_found").unionByName(maybe).select("doc_id", "text")
 
-    shared = cut_lineage(shared_signatures(single))
+    shared = cut_lineage(shared_signatures(may_link(single).select("doc_id", "text")))
     tested = cut_lineage(shared.where("hub <> doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = cut_lineage(verified(tested, texts))
 

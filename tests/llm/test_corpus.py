@@ -112,6 +112,38 @@ def test_similar_sets_share_a_signature():
         assert set(near_duplicates.signatures(a, common)) & set(near_duplicates.signatures(b, common))
 
 
+def test_similar_sets_share_one_of_their_fullest_parts():
+    rng = np.random.default_rng(7)
+    for size in [4, 5, 9, 20, 26, 31, 32, 33, 60, 77, 150, 300] * 30:
+        other = int(rng.integers(size, size * 5 // 4 + 1))
+        both = next((n for n in range(1, size + 1) if 100 * n >= 80 * (size + other - n)), None)
+        if both is None:
+            continue
+        features = rng.integers(0, 2**64, size=size + other - both, dtype=np.uint64)
+        a, b = (
+            {c for _, contents, spare in near_duplicates.parts(np.sort(s)) for c in contents[: len(contents) - spare].tolist()}
+            for s in (features[:size], features[size - both :])
+        )
+        assert a & b
+
+
+def test_only_texts_that_may_link_are_counted(spark, monkeypatch):
+    """Made-up texts: one pair of near copies among texts that share a short phrase."""
+    counted = []
+    shared_signatures = near_duplicates.shared_signatures
+
+    def noted(texts):
+        counted.extend(r.doc_id for r in texts.collect())
+        return shared_signatures(texts)
+
+    monkeypatch.setattr(near_duplicates, "shared_signatures", noted)
+    texts = [" ".join(f"own{i}x{k}" for k in range(90)) + " one phrase that all texts share" for i in range(50)]
+    rows = spark.createDataFrame([*enumerate(texts), (50, texts[7] + " and more")], "doc_id bigint, text string")
+    got = near_duplicates.near_duplicate_groups(rows).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(50)} | {50: 7}
+    assert {7, 50} <= set(counted) and len(counted) < 10
+
+
 def test_phrases_that_few_texts_share_cause_no_comparison(spark, monkeypatch):
     compared = []
     verified = near_duplicates.verified

@@ -23,7 +23,7 @@ others hold nearly all of its parts. A license or a repeated passage doesn't mak
 meet, nor do the phrases that texts share by chance, however many texts there are.
 
 **Links.** All texts with a signature are first compared with the smallest id among
-them, not with each other. Where that leaves a signature's texts in several
+them, not with each other. Where that leaves a signature's other texts in several
 components, those texts form a family with all that they share signatures with, and
 families are compared in blocks, every two blocks in a task that returns just enough
 links to connect what is linked. So every pair that shares a signature is either compared
@@ -319,9 +319,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     grouped = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "signature", "doc_id", "hub", F.coalesce("component", "doc_id").alias("component")
     )
-    several = grouped.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    apart = grouped.join(several.where("x <> y").select("signature"), "signature")
-    families = components(apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    untested = grouped.where("hub <> doc_id")  # the hub has been compared with all the others
+    several = untested.groupBy("signature").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("doc_id").alias("a")
+    )
+    apart = untested.join(several.where("x <> y").select("signature", "a"), "signature")
+    families = components(apart.select("a", F.col("doc_id").alias("b")))
     more = cut_lineage(linked_within(families, texts))
 
     found = components(copies.unionByName(links).unionByName(more)).withColumnRenamed("node", "doc_id")

@@ -144,6 +144,23 @@ def test_only_texts_that_may_link_are_counted(spark, monkeypatch):
     assert {7, 50} <= set(counted) and len(counted) < 10
 
 
+def test_texts_compared_with_their_hub_are_not_compared_again(spark, monkeypatch):
+    """Made-up texts: two that share most of their words but don't link."""
+    families = []
+    linked_within = near_duplicates.linked_within
+
+    def noted(found, texts):
+        families.append(found.count())
+        return linked_within(found, texts)
+
+    monkeypatch.setattr(near_duplicates, "linked_within", noted)
+    both = [f"both{k}" for k in range(180)]
+    texts = [" ".join(both + [f"own{i}x{k}" for k in range(30)]) for i in range(2)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(0, 0), (1, 1)]
+    assert families == [0]
+
+
 def test_phrases_that_few_texts_share_cause_no_comparison(spark, monkeypatch):
     compared = []
     verified = near_duplicates.verified

@@ -3,11 +3,12 @@
 Simple heuristics look at every text and each votes good, bad or nothing. They overlap
 and err, so expectation-maximisation estimates, from the counts of all vote
 patterns over all texts, how often each labeller is right and how likely each pattern
-belongs to a good text. Those posterior labels train a linear scorer on hashed byte
+belongs to a good text. Those posterior labels train a logistic scorer on hashed byte
 trigrams and the heuristics' own measures, which then scores every whole text.
 
-Only the pattern counts (at most 3 to the number of labellers) and a sample of at most
-about ``SAMPLE_TEXTS`` feature vectors reach the driver.
+Every text takes part in the training, in one pass. The scorer is fitted by one Newton step from
+zero, which needs only sums: of the features by vote pattern (at most 3 to the number of labellers) and of their products. Tasks add
+these up, so what is shuffled and what reaches the driver doesn't grow with the texts.
 
 A text without words (null, empty, white space) scores 0 and is rejected. Rows are
 scored by themselves: repeated rows score alike, and columns of any name pass through.
@@ -28,8 +29,8 @@ from playlog.sources.tables import table_path
 
 #: Hashed trigram features.
 BUCKETS = 1024
-#: Expected number of texts the scorer is trained on.
-SAMPLE_TEXTS = 4000
+#: Penalty on the squared weights of the scaled features.
+PENALTY = 0.03
 #: Least score of a text that stays.
 LEAST_SCORE = 0.75
 
@@ -97,52 +98,70 @@ def label_model(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> t
     return good, right / voted
 
 
-def train(rows: np.ndarray, labels: np.ndarray, rounds: int = 400) -> np.ndarray:
-    """Weights, and a bias at the end, of a logistic scorer for soft labels."""
-    mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-4
-    scaled = (rows - mean.astype(np.float32)) / spread.astype(np.float32)
-    weights, speed, bias = np.zeros(rows.shape[1], np.float32), 0.0, 0.0
-    for _ in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(scaled @ weights + bias, -30, 30))) - labels
-        speed = 0.9 * speed - 0.02 * (scaled.T @ error.astype(np.float32) / len(rows) + 0.003 * weights)
-        weights, bias = weights + speed, bias - 0.2 * error.mean()
-    weights = weights / spread
-    return np.append(weights, bias - weights @ mean)
+def train(good: np.ndarray, counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Weights, and a bias at the end, of a logistic scorer for soft labels.
 
+    ``good`` is the label of each vote pattern, ``counts`` and ``sums`` are its texts and
+    the sum of their features. ``products`` sums the features' products over all texts.
+    """
+    total = counts.sum()
+    mean = sums.sum(axis=0) / total
+    spread = np.sqrt(np.maximum(np.diag(products) / total - mean**2, 0)) + 1e-4
+    alike = (products / total - np.outer(mean, mean)) / np.outer(spread, spread)
+    slope = good @ (sums - counts[:, None] * mean) / spread / total
+    weights = np.linalg.solve(alike / 4 + PENALTY * np.eye(len(mean)), slope) / spread
+    return np.append(weights, 4 * (good @ counts / total - 0.5) - weights @ mean)
 
-def _examples(text: Column, with_features: bool) -> Column:
-    @F.pandas_udf("votes string, features array<float>")
-    def examples(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            measured = [measures(t) for t in batch]
-            yield pd.DataFrame(
-                {
-                    "votes": [votes(m) for m in measured],
-                    "features": [
-                        features(t, m).astype("float32") if with_features else None
-                        for t, m in zip(batch, measured, strict=True)
-                    ],
-                }
-            )
 
-    return examples(text)
+def _sums(texts: DataFrame) -> DataFrame:
+    """Sums over all texts: ``key``, ``texts`` and ``total``.
+
+    The key is a vote pattern, with the sum of its texts' features, or the number of a
+    feature, with the sums of its products with itself and all later ones.
+    """
+    columns = "key string, texts bigint, total array<double>"
+    size = BUCKETS + len(LABELLERS)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, sums, products = Counter(), {}, np.zeros((size, size))
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch["text"].iloc[at : at + 500]
+                measured = [measures(t) for t in part]
+                rows = np.stack([features(t, m) for t, m in zip(part, measured, strict=True)])
+                products += rows.T @ rows
+                patterns = np.array([votes(m) for m in measured])
+                for pattern in set(patterns.tolist()):
+                    own = rows[patterns == pattern]
+                    counts[pattern] += len(own)
+                    sums[pattern] = sums.get(pattern, 0) + own.sum(axis=0)
+        if sums:
+            yield pd.DataFrame({"key": list(sums), "texts": [counts[p] for p in sums], "total": list(sums.values())})
+            lines = [products[i, i:] for i in range(size)]
+            yield pd.DataFrame({"key": [str(i) for i in range(size)], "texts": counts.total(), "total": lines})
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.stack(group["total"]), axis=0)
+        return pd.DataFrame({"key": group["key"].iloc[:1], "texts": group["texts"].sum(), "total": [total]})
+
+    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(tasks).mapInPandas(add_up, columns).groupBy("key").applyInPandas(merge, columns)
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Train the scorer on posterior labels of the heuristics' votes."""
+    """Train the scorer on posterior labels of the heuristics' votes, over all texts."""
     texts = docs.where(F.col(text_col).rlike(r"\S")).select(F.col(text_col).alias("text"))
-    patterns = (
-        texts.select(_examples(F.col("text"), False)["votes"].alias("votes")).groupBy("votes").count().toPandas()
-    )
-    if patterns.empty:
-        return np.zeros(BUCKETS + len(LABELLERS) + 1)
-    good, _ = label_model(list(patterns["votes"]), patterns["count"].to_numpy(float))
-    posterior = dict(zip(patterns["votes"], good, strict=True))
-    share = min(1.0, SAMPLE_TEXTS / patterns["count"].sum())
-    sample = texts.sample(share, seed=11).select(_examples(F.col("text"), True).alias("e")).select("e.*").toPandas()
-    if sample.empty:
+    found = _sums(texts).toPandas()
+    if found.empty:
         return np.zeros(BUCKETS + len(LABELLERS) + 1)
-    return train(np.stack(sample.pop("features")), sample["votes"].map(posterior).to_numpy())
+    numbered = found["key"].str.isdigit()
+    products = np.zeros((BUCKETS + len(LABELLERS),) * 2)
+    for key, total in zip(found["key"][numbered], found["total"][numbered], strict=True):
+        products[int(key), int(key) :] = products[int(key) :, int(key)] = total
+    patterns = found[~numbered].sort_values("key")
+    counts = patterns["texts"].to_numpy(float)
+    good, _ = label_model(list(patterns["key"]), counts)
+    return train(good, counts, np.stack(patterns["total"]), products)
 
 
 def score(text: Column, weights: np.ndarray) -> Column:

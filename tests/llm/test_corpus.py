@@ -361,6 +361,25 @@ def test_label_model_finds_the_good_labeller():
     assert accuracy[0] > accuracy[1] > accuracy[2]
 
 
+def test_quality_learns_from_every_text(spark):
+    """5,000 made-up texts, of which the scorer's own sums must hold each one."""
+    rng = random.Random(5)
+    good = [" ".join(rng.choices(["calm", "river", "stone", "light"], k=9)) + "." for _ in range(4000)]
+    bad = [" ".join(rng.choices(["BUY", "NOW", "$$$", "|"], k=9)) for _ in range(1000)]
+    measured = [quality.measures(t) for t in good + bad]
+    rows = np.stack([quality.features(t, m) for t, m in zip(good + bad, measured, strict=True)])
+    patterns = np.array([quality.votes(m) for m in measured])
+    seen = sorted(set(patterns.tolist()))
+    counts = np.array([(patterns == p).sum() for p in seen], float)
+    sums = np.stack([rows[patterns == p].sum(axis=0) for p in seen])
+    expected = quality.train(quality.label_model(seen, counts)[0], counts, sums, rows.T @ rows)
+    table = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    for parts in (1, 7):
+        assert np.allclose(quality.fit(table.repartition(parts)), expected, rtol=1e-4, atol=1e-4)
+    kept = [1 / (1 + np.exp(-(r @ expected[:-1] + expected[-1]))) >= quality.LEAST_SCORE for r in rows]
+    assert kept == [True] * 4000 + [False] * 1000
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     found = quality.classify_documents(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
     right = found.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0]
